@@ -2,7 +2,7 @@
 -- millionths and rounded half away from zero: sign(m) * ((2|m| + n k) // (2 n k)).
 WITH v AS (
     SELECT series_id, last_day(observation_date) AS me,
-           CAST(observation_value * 1000000 AS BIGINT) AS u
+           CAST(CAST(observation_value AS DECIMAL(38, 6)) * 1000000 AS HUGEINT) AS u
     FROM observations
     WHERE NOT is_missing AND observation_value IS NOT NULL AND observation_date IS NOT NULL
 ), g AS (

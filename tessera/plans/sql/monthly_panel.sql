@@ -2,7 +2,7 @@
 -- maximum, rounded half away from zero to 6 places.
 WITH v AS (
     SELECT series_id, native_frequency, CAST(strftime(last_day(observation_date), '%Y%m%d') AS INTEGER) AS month_key,
-           CAST(observation_value * 1000000 AS BIGINT) AS u
+           CAST(CAST(observation_value AS DECIMAL(38, 6)) * 1000000 AS HUGEINT) AS u
     FROM observations
     WHERE NOT is_missing AND observation_value IS NOT NULL AND observation_date IS NOT NULL
 ), g AS (
