@@ -107,11 +107,16 @@ class Warehouse:
         return paths + [g[3] for g in gens]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        schema = schema or TABLES[name]
+        """Current rows of ``name``; tables without a declared schema (job
+        outputs) are read with the schema stored in their files."""
+        schema = schema or TABLES.get(name)
         paths = self.paths(name)
         if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"table {name} has no rows and no declared schema")
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
 
     # ---- writes --------------------------------------------------------
     def _write(self, name: str, df: DataFrame, kind: str, tag: str | None) -> DataFrame:
