@@ -29,6 +29,21 @@ def _bad_date(e: Column) -> Column:
     return e["date"].isNotNull() & strict_date(e["date"]).isNull()
 
 
+def spread_bodies(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism.
+
+    A Parquet file of payloads can arrive as a single split even though each
+    row is a multi-MB body whose parsing is CPU-bound; when the scan yields
+    fewer partitions than there are cores, the rows are redistributed by a
+    round-robin shuffle before parsing. Large inputs, which already split into
+    many partitions, are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_payloads(payloads: DataFrame, body_col: str = "response_json") -> DataFrame:
     """Add ``_obs`` (the observations array), ``valid_json`` and ``has_bad_date``.
 
@@ -37,7 +52,7 @@ def parse_payloads(payloads: DataFrame, body_col: str = "response_json") -> Data
     fault.
     """
     parsed = parse_observation_body(body_col)
-    with_parsed = payloads.withColumn("_parsed", parsed)
+    with_parsed = spread_bodies(payloads).withColumn("_parsed", parsed)
     p = F.col("_parsed")
     return with_parsed.select(
         *[c for c in payloads.columns],
