@@ -21,6 +21,7 @@ from tessera.functions import (
     redact_api_key,
     strict_date,
 )
+from tessera.operators.sizing import broadcast_if_small
 
 OBS_ENDPOINT = "series/observations"
 
@@ -144,11 +145,11 @@ def type_observations(flat: DataFrame, catalog: DataFrame) -> DataFrame:
     leniently (NULL, not missing, when it is not a number), and the series'
     catalog frequency is attached, ``U`` when the catalog lacks the series.
 
-    The catalog holds one row per configured series and is broadcast; the
-    observation rows are never shuffled here.
+    The catalog side is one row per series; it is broadcast after a row-count
+    check, and joined with a shuffle beyond that size.
     """
     freq = catalog_frequency(catalog)
-    joined = flat.join(F.broadcast(freq), on="series_id", how="left")
+    joined = flat.join(broadcast_if_small(freq), on="series_id", how="left")
     return joined.select(
         *[c for c in flat.columns if c != "value_text"],
         parse_value("value_text").alias("observation_value"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import null_safe_differs
 from tessera.operators import ingest
+from tessera.operators.sizing import broadcast_if_small
 
 KEYS = ["series_id", "observation_date"]
 
@@ -25,7 +26,7 @@ def observation_revisions(payloads: DataFrame) -> DataFrame:
         ingest.parse_value("value_text").alias("v"), ingest.is_missing_marker("value_text").alias("m"))
     per_run = typed.groupBy("run_id", *KEYS).agg(
         F.max_by(F.struct("v", "m"), F.struct("raw_id", "position")).alias("_ver"))
-    versions = per_run.join(F.broadcast(runs), "run_id").select(
+    versions = per_run.join(broadcast_if_small(runs), "run_id").select(
         *KEYS, F.struct("_first_ts", "run_id").alias("_ord"), "_ver")
     w = Window.partitionBy(*KEYS).orderBy("_ord")
     prev = F.lag("_ver").over(w)
