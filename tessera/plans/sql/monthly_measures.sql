@@ -26,7 +26,7 @@ SELECT
     CAST(CAST(sign(sff) * ((2 * abs(sff) + nff) // (2 * nff)) AS BIGINT) * CAST(0.000001 AS DECIMAL(18, 6)) AS DECIMAL(18, 6)) AS dff_avg,
     CAST(CAST(sign(ssofr) * ((2 * abs(ssofr) + nsofr) // (2 * nsofr)) AS BIGINT) * CAST(0.000001 AS DECIMAL(18, 6)) AS DECIMAL(18, 6)) AS sofr_avg,
     CAST(CAST(sign(scc) * ((2 * abs(scc) + ncc * 10000) // (2 * ncc * 10000)) AS BIGINT) * CAST(0.01 AS DECIMAL(18, 2)) AS DECIMAL(18, 2)) AS cc_balance_avg,
-    CAST(CAST(sign(mtot) * ((2 * abs(mtot) + 10000) // 20000) AS BIGINT) * CAST(0.01 AS DECIMAL(18, 2)) AS DECIMAL(18, 2)) AS consumer_credit_total,
-    CAST(CAST(sign(munr) * ((2 * abs(munr) + 100) // 200) AS BIGINT) * CAST(0.0001 AS DECIMAL(10, 4)) AS DECIMAL(10, 4)) AS unemployment_rate,
-    CAST(CAST(sign(mdel) * ((2 * abs(mdel) + 100) // 200) AS BIGINT) * CAST(0.0001 AS DECIMAL(10, 4)) AS DECIMAL(10, 4)) AS cc_delinquency_rate
+    TRY_CAST(CAST(sign(mtot) * ((2 * abs(mtot) + 10000) // 20000) AS BIGINT) * CAST(0.01 AS DECIMAL(18, 2)) AS DECIMAL(18, 2)) AS consumer_credit_total,
+    TRY_CAST(CAST(sign(munr) * ((2 * abs(munr) + 100) // 200) AS BIGINT) * CAST(0.0001 AS DECIMAL(10, 4)) AS DECIMAL(10, 4)) AS unemployment_rate,
+    TRY_CAST(CAST(sign(mdel) * ((2 * abs(mdel) + 100) // 200) AS BIGINT) * CAST(0.0001 AS DECIMAL(10, 4)) AS DECIMAL(10, 4)) AS cc_delinquency_rate
 FROM g
