@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import count_key_leaks
-from tessera.spec import PIPELINE_SILVER
+from tessera.spec import PIPELINE_BRONZE, PIPELINE_SILVER
 
 
 def final_status_by_run(log: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def run_outcome_summary(log: DataFrame) -> DataFrame:
     )
 
 
-def ingest_run_summary(log: DataFrame, pipeline_name: str = "load_bronze_fred_raw") -> DataFrame:
+def ingest_run_summary(log: DataFrame, pipeline_name: str = PIPELINE_BRONZE) -> DataFrame:
     """Per bronze run, from its per-series log rows: successes, errors, status."""
     rows = log.filter((F.col("pipeline_name") == F.lit(pipeline_name)) & F.col("series_id").isNotNull())
     g = rows.groupBy("run_id").agg(
