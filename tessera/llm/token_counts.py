@@ -27,7 +27,7 @@ def tokens_by_section(token_starts: np.ndarray, section_starts: np.ndarray) -> n
 
 def _count(definition: str, with_starts: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = WordEncoder(definition, placed=True)
         for batch in batches:
             texts = batch["text"].to_pylist()
             given = batch["starts"].to_pylist() if with_starts else [None] * len(texts)

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import os
+import re
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_BLANKS = str.maketrans("\t\n\r", "   ")
+#: Latin letters that lower-case one by one and need no normalising, and then punctuation.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:*#%&$|]*)")
+#: The characters by which byte-level vocabularies write bytes: printable ones as they are, the others from 256 on.
+_SHOWN = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+_BYTES = {b: chr(b) for b in _SHOWN} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
+_CODES = frozenset(_BYTES.values())
+_PROBES = ("the", "Straße,", "ÉTÉ...", "x|", "Niño", "straightforwardly!!")
 
 
 def read_definition(name: str, folder: str | None = None) -> str:
@@ -24,35 +32,66 @@ class WordEncoder:
 
     The tokenizer must drop white space and treat words apart from one another;
     then the ids of a text are those of its words in order, at a small part of
-    the cost. The memory of words starts anew when it reaches ``room`` bytes.
+    the cost. If it lower-cases letters and keeps punctuation apart, new words of
+    that form go to its merges directly. The memory of words starts anew when it
+    reaches ``room`` bytes. Only with ``placed`` does it know where tokens start.
     """
 
-    def __init__(self, definition: str, room: int = 1 << 26):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, placed: bool = False, room: int = 1 << 27):
+        self._tokenizer, self._placed = Tokenizer.from_str(definition), placed
+        self._merges = self._tokenizer.model
         self._room, self._used = room, 0
-        self._ids: dict[str, bytes] = {"": b""}
-        self._starts: dict[str, bytes] = {"": b""}
-
-    def _words(self, text: str) -> list[str]:
-        words = text.translate(_BLANKS).split(" ")
-        if self._used > self._room:
-            self._ids, self._starts, self._used = {"": b""}, {"": b""}, 0
-        new = list(set(words) - self._ids.keys())
-        for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False) if new else ()):
-            self._ids[word] = np.array(found.ids, "<u4").tobytes()
-            self._starts[word] = np.array([a for a, _ in found.offsets], "<u4").tobytes()
-            self._used += 120 + len(word) + 2 * len(self._ids[word])
-        return words
+        self._known: dict[str, tuple[bytes, bytes]] = {"": (b"", b"")}
+        self._marks: dict[str, tuple[list[int], list[int]]] = {}
+        self._direct = all(self._plain(w) == self._whole(w) for w in _PROBES)
+
+    def _whole(self, word: str) -> tuple[bytes, bytes]:
+        found = self._tokenizer.encode(word, add_special_tokens=False)
+        return np.array(found.ids, "<u4").tobytes(), np.array([a for a, _ in found.offsets if self._placed], "<u4").tobytes()
+
+    def _plain(self, word: str) -> tuple[bytes, bytes] | None:
+        """The same for a word of the plain form; None for others."""
+        parts = _PLAIN.fullmatch(word)
+        if not parts:
+            return None
+        letters, marks = parts.groups()
+        if letters.isascii():
+            found = self._merges.tokenize(letters.lower())
+            ids, starts = [t.id for t in found], [t.offsets[0] for t in found] if self._placed else []
+        else:
+            found = self._merges.tokenize("".join(map(_BYTES.__getitem__, letters.lower().encode())))
+            ids, starts, at = [t.id for t in found], [], 0
+            place = [i for i, c in enumerate(letters) for _ in c.encode()] if self._placed else []
+            for token in found if self._placed else ():
+                starts.append(place[at])
+                at += sum(c in _CODES for c in token.value.removesuffix("</w>"))
+        if marks:
+            if marks not in self._marks:
+                self._marks[marks] = tuple(np.frombuffer(x, "<u4").tolist() for x in self._whole(marks))
+            more, places = self._marks[marks]
+            ids, starts = ids + more, starts + [len(letters) + a for a in places]
+        return pack(f"<{len(ids)}I", *ids), pack(f"<{len(ids)}I", *starts)
+
+    def _words(self, text: str) -> tuple[list[str], list[tuple[bytes, bytes]]]:
+        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        found = list(map(self._known.get, words))
+        if None in found:
+            if self._used > self._room:
+                self._known, self._marks, self._used = {"": (b"", b"")}, {}, 0
+            for word in set(words):
+                if word not in self._known:
+                    self._known[word] = coded = self._direct and self._plain(word) or self._whole(word)
+                    self._used += 250 + len(word) + 2 * len(coded[0])
+            found = list(map(self._known.get, words))
+        return words, found
 
     def ids(self, text: str) -> np.ndarray:
         """The token ids of a text."""
-        words = self._words(text)
-        return np.frombuffer(b"".join(map(self._ids.__getitem__, words)), "<u4")
+        return np.frombuffer(b"".join([ids for ids, _ in self._words(text)[1]]), "<u4")
 
     def starts(self, text: str) -> np.ndarray:
         """The position in the text of each token's first character."""
-        words = self._words(text)
-        found = [self._starts[word] for word in words]
+        words, found = self._words(text)
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        times = np.fromiter(map(len, found), np.int64, len(words)) // 4
-        return np.repeat(np.cumsum(sizes) - sizes, times) + np.frombuffer(b"".join(found), "<u4")
+        times = np.fromiter((len(ids) for ids, _ in found), np.int64, len(words)) // 4
+        return np.repeat(np.cumsum(sizes) - sizes, times) + np.frombuffer(b"".join([starts for _, starts in found]), "<u4")
