@@ -70,7 +70,7 @@ class WordEncoder:
                 self._marks[marks] = tuple(np.frombuffer(x, "<u4").tolist() for x in self._whole(marks))
             more, places = self._marks[marks]
             ids, starts = ids + more, starts + [len(letters) + a for a in places]
-        return pack(f"<{len(ids)}I", *ids), pack(f"<{len(ids)}I", *starts)
+        return pack(f"<{len(ids)}I", *ids), pack(f"<{len(starts)}I", *starts)
 
     def _words(self, text: str) -> tuple[list[str], list[tuple[bytes, bytes]]]:
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
