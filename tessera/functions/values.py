@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.sources.schemas import OBSERVATION_BODY, RATE
 
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+              "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _c(col: Column | str) -> Column:
@@ -25,34 +26,36 @@ def parse_observation_body(body: Column | str) -> Column:
 
 
 def is_valid_json(parsed: Column, body: Column | str) -> Column:
-    """True when ``body`` is well-formed JSON.
+    """True when ``body`` is exactly one well-formed JSON value.
 
-    The fast path is the struct from :func:`parse_observation_body`: no
-    corrupt record means the parser accepted it. Bodies the struct parser
-    rejects only because of their shape (a top-level array, an
-    ``observations`` member that is not an array) are re-checked as generic
-    JSON, which costs a second parse only for those rare rows.
+    No corrupt record in the struct from :func:`parse_observation_body` means
+    that its strict parser accepted the body. Bodies that it rejects for their
+    shape alone (a top-level array, an odd element among the observations) are
+    read again as a member of any type, which costs a second parse only for
+    those rare rows. Text after the value would make it two values of an array.
     """
     body = _c(body)
-    return (
-        F.when(body.isNull(), F.lit(False))
-        .when(parsed.isNull(), F.try_parse_json(body).isNotNull())
-        .when(parsed["_corrupt_record"].isNull(), F.lit(True))
-        .otherwise(F.try_parse_json(body).isNotNull())
-    )
-
-
-def element_count(parsed: Column, body: Column | str) -> Column:
-    """Number of elements in the body's top-level ``observations`` array;
-    0 when the array is absent or the body is not JSON."""
-    arr = parsed["observations"]
-    fallback = F.json_array_length(F.get_json_object(_c(body), "$.observations"))
-    return (
-        F.when(arr.isNotNull(), F.size(arr))
-        .when(parsed["_corrupt_record"].isNotNull(), F.coalesce(fallback, F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("int")
-    )
+    member = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string, _corrupt_record string", _JSON_OPTS)
+    accepted = F.coalesce(parsed["_corrupt_record"].isNull() & parsed.isNotNull(), F.lit(False)) \
+        | F.coalesce(member["_corrupt_record"].isNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(body.isNotNull() & accepted & alone, F.lit(False))
+
+
+def observation_elements(parsed: Column, body: Column | str) -> Column:
+    """The elements of the body's ``observations`` array, without regard to its validity.
+
+    One element that is no object makes the struct parser give up on the whole
+    array; then each element is parsed alone, and only the odd ones are null.
+    """
+    texts = F.from_json(F.get_json_object(_c(body), "$.observations"), "array<string>")
+    alone = F.transform(texts, lambda e: F.from_json(e, "date string, value string", {"mode": "PERMISSIVE"}))
+    return F.when(parsed["_corrupt_record"].isNull(), parsed["observations"]).otherwise(alone)
+
+
+def element_count(elements: Column, valid: Column) -> Column:
+    """Number of a valid body's observation elements; 0 when there is no array or the body is not JSON."""
+    return F.when(valid & elements.isNotNull(), F.size(elements)).otherwise(F.lit(0)).cast("int")
 
 
 def is_missing_marker(text: Column | str) -> Column:

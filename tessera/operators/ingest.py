@@ -1,7 +1,6 @@
 """Bronze: landed responses to raw payload rows, and payloads to typed rows.
 
-A payload body is parsed exactly once, by ``from_json`` with a two-field
-schema. Faults that make a run unloadable (malformed JSON, an impossible
+A payload body is parsed by ``from_json`` with a two-field schema. Faults that make a run unloadable (malformed JSON, an impossible
 date) are found with array higher-order functions inside the payload's own
 row, so no shuffle is needed to classify a payload; parallelism comes from
 the number of payloads, and one multi-MB body is one task's work.
@@ -16,6 +15,7 @@ from tessera.functions import (
     element_count,
     is_missing_marker,
     is_valid_json,
+    observation_elements,
     parse_observation_body,
     parse_value,
     redact_api_key,
@@ -55,11 +55,11 @@ def parse_payloads(payloads: DataFrame, body_col: str = "response_json") -> Data
     parsed = parse_observation_body(body_col)
     with_parsed = spread_bodies(payloads).withColumn("_parsed", parsed)
     p = F.col("_parsed")
-    return with_parsed.select(
-        *[c for c in payloads.columns],
-        is_valid_json(p, body_col).alias("valid_json"),
-        p["observations"].alias("_obs"),
-        element_count(p, body_col).alias("element_count"),
+    read = with_parsed.withColumn("valid_json", is_valid_json(p, body_col)).withColumn(
+        "_obs", F.when(F.col("valid_json"), observation_elements(p, body_col)))
+    return read.select(
+        *[c for c in payloads.columns], "valid_json", "_obs",
+        element_count(F.col("_obs"), F.col("valid_json")).alias("element_count"),
     ).withColumn(
         "has_bad_date",
         F.coalesce(F.exists(F.col("_obs"), _bad_date), F.lit(False)),
@@ -90,7 +90,7 @@ def bronze_rows(responses: DataFrame, max_raw_id: Column | int = 0) -> DataFrame
         "series_id",
         redact_api_key("source_url").alias("source_url"),
         "http_status_code",
-        element_count(F.col("_parsed"), "body").alias("api_observation_count"),
+        element_count(observation_elements(F.col("_parsed"), "body"), F.lit(True)).alias("api_observation_count"),
         F.col("body").alias("response_json"),
     )
 
@@ -109,7 +109,7 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     return r.select(
         "response_id", "fetch_id", "fetched_ts_utc", "series_id", "http_status_code",
         (ok_status & valid).alias("stored"),
-        element_count(F.col("_parsed"), "body").alias("element_count"),
+        element_count(observation_elements(F.col("_parsed"), "body"), valid).alias("element_count"),
         error.alias("error"),
     )
 
@@ -122,10 +122,11 @@ def flatten_observations(payloads: DataFrame) -> DataFrame:
     calendar date (those make their run fail elsewhere). ``position`` is the
     element's 0-based index; repeated dates stay separate rows.
     """
-    p = parse_payloads(payloads).filter(F.col("valid_json"))
-    exploded = p.select(
+    # The array of an invalid body is null. An outer explode keeps Spark from filtering on the
+    # parsed array below the repartition, where all bodies would be parsed a first time.
+    exploded = parse_payloads(payloads).select(
         "raw_id", "run_id", "series_id", "ingestion_ts_utc",
-        F.posexplode("_obs").alias("position", "_e"),
+        F.posexplode_outer("_obs").alias("position", "_e"),
     )
     return exploded.select(
         "raw_id", "run_id", "series_id", "ingestion_ts_utc",

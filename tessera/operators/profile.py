@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import is_valid_json, parse_observation_body, redact_api_key, strict_date
+from tessera.functions import is_valid_json, observation_elements, parse_observation_body, redact_api_key, strict_date
 from tessera.sources.schemas import METADATA_BODY
 
 META, OBS = "series", "series/observations"
@@ -102,7 +102,7 @@ def source_profile(responses: DataFrame) -> DataFrame:
     """
     c = _classified(responses).filter(F.col("error_type").isNull())
     _, cols = _metadata_columns(F.col("_m"))
-    arr = F.coalesce(F.col("_o.observations"), F.array())
+    arr = F.coalesce(observation_elements(F.col("_o"), F.col("obs.body")), F.array())
     dates = F.filter(F.transform(arr, lambda e: strict_date(e["date"])), lambda d: d.isNotNull())
     n = F.size(arr).cast("bigint")
     missing = F.size(F.filter(arr, lambda e: F.coalesce(e["value"] == F.lit("."), F.lit(False)))).cast("bigint")

@@ -186,14 +186,14 @@ def write_load_log(wh: Warehouse, outcome: DataFrame, pipeline_name: str, load_t
     ts = F.lit(load_ts).cast("timestamp_ntz")
     failed = F.col("failed")
     done_msg = F.when(failed, F.col("error")).otherwise(F.concat(
-        F.lit("Silver load complete. staged="), F.col("rows_staged").cast("string"),
-        F.lit(", inserted="), F.col("rows_inserted").cast("string"),
-        F.lit(", updated="), F.col("rows_updated").cast("string")))
+        F.lit("Rows staged: "), F.col("rows_staged").cast("string"),
+        F.lit("; new keys: "), F.col("rows_inserted").cast("string"),
+        F.lit("; changed keys: "), F.col("rows_updated").cast("string")))
     common = [F.lit(pipeline_name).alias("pipeline_name"), "run_id",
               F.lit(None).cast("string").alias("series_id")]
     started = outcome.select(
         *common, F.lit("STARTED").alias("status"),
-        F.lit("Silver load started for run_id").alias("message"),
+        F.lit("Merging the run's observations").alias("message"),
         F.lit(None).cast("int").alias("http_status_code"), F.lit(None).cast("int").alias("row_count"),
         ts.alias("started_utc_dt"), F.lit(None).cast("timestamp_ntz").alias("finished_utc_dt"),
         "first_ingestion_ts_utc", F.lit(0).alias("_phase"))
@@ -257,8 +257,3 @@ def silver_rebuild_from_bronze(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, new_work_root(spark, "silver-rebuild"), seed=root)
     rebuilt = rebuild_observations(wh.read("payloads"), wh.read("series_catalog"))
     return wh.overwrite("observations", rebuilt)
-
-
-def load_stats(changes: DataFrame) -> DataFrame:
-    """Inserted and updated counts of a load's change rows."""
-    return upsert.action_counts(changes)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tessera.sources.schemas import TABLES
 
-_GEN = re.compile(r"^g(\d{6})\.(base|append)(?:\.(.+))?$")
+_GEN = re.compile(r"^g(\d{6,})\.(base|append)(?:\.(.+))?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,7 +86,7 @@ class Warehouse:
         if tag is not None:
             for seq, k, t, path in gens:
                 if k == kind and t == tag:
-                    return path  # rewriting the same tagged generation is idempotent
+                    return path  # left by an earlier attempt
         seq = (gens[-1][0] + 1) if gens else 1
         suffix = f".{tag}" if tag else ""
         return f"{self.root}/{name}/g{seq:06d}.{kind}{suffix}"
@@ -123,6 +123,8 @@ class Warehouse:
         schema = TABLES.get(name, df.schema)
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         path = self._next_path(name, kind, tag)
+        if tag is not None and self._committed(path):
+            return self.spark.read.schema(schema).parquet(path)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(schema).parquet(path)
 
@@ -134,7 +136,6 @@ class Warehouse:
         """Add rows to ``name``; returns the written rows.
 
         With a ``tag`` (a streaming batch id, say) the append is idempotent:
-        writing the same tag again replaces that generation instead of adding
-        another.
+        a tag that is already committed is neither written again nor replaced.
         """
         return self._write(name, df, "append", tag)

@@ -49,13 +49,20 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
+def _batch_tag(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for one batch of one stream. The stream's id is in its checkpoint,
+    so a restarted stream repeats its names and another stream never uses them."""
+    stream = spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+    return f"stream-{stream}-{batch_id:09d}"
+
+
 def ingest_stream(wh: Warehouse, source: tuple[str, str | None], checkpoint: str, available_now: bool = True):
     """Append arriving landed responses to bronze, each response once."""
     spark = wh.spark
     stream = read_stream(spark, source, RESPONSES)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        bronze.ingest_responses(wh, df, tag=f"stream-{batch_id:09d}")
+        bronze.ingest_responses(wh, df, tag=_batch_tag(spark, checkpoint, batch_id))
 
     return _run(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
 
@@ -83,7 +90,7 @@ def silver_stream(wh: Warehouse, source: tuple[str, str | None], checkpoint: str
         runs = df.select("run_id").distinct()
         changes = silver.load_runs(wh, load_ts, only_runs=runs)
         wh.append("silver_stream_changes", changes.withColumn("_batch", F.lit(batch_id)),
-                  tag=f"stream-{batch_id:09d}")
+                  tag=_batch_tag(spark, checkpoint, batch_id))
 
     return _run(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
 
