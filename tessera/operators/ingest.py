@@ -30,22 +30,24 @@ def _bad_date(e: Column) -> Column:
     return e["date"].isNotNull() & strict_date(e["date"]).isNull()
 
 
-def spread_bodies(df: DataFrame) -> DataFrame:
+def spread_bodies(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread rows over at least the cluster's default parallelism.
 
     A Parquet file of payloads can arrive as a single split even though each
     row is a multi-MB body whose parsing is CPU-bound; when the scan yields
     fewer partitions than there are cores, the rows are redistributed by a
     round-robin shuffle before parsing. Large inputs, which already split into
-    many partitions, are left as they are.
+    many partitions, are left as they are. If ``df`` joins the payloads with
+    something else, ``scan`` is the plain table: counting the partitions of a
+    join would already run it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if (scan or df).rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
-def parse_payloads(payloads: DataFrame, body_col: str = "response_json") -> DataFrame:
+def parse_payloads(payloads: DataFrame, body_col: str = "response_json", scan: DataFrame | None = None) -> DataFrame:
     """Add ``_obs`` (the observations array), ``valid_json`` and ``has_bad_date``.
 
     ``has_bad_date`` is true when some element has a date member that is not
@@ -53,7 +55,7 @@ def parse_payloads(payloads: DataFrame, body_col: str = "response_json") -> Data
     fault.
     """
     parsed = parse_observation_body(body_col)
-    with_parsed = spread_bodies(payloads).withColumn("_parsed", parsed)
+    with_parsed = spread_bodies(payloads, scan).withColumn("_parsed", parsed)
     p = F.col("_parsed")
     read = with_parsed.withColumn("valid_json", is_valid_json(p, body_col)).withColumn(
         "_obs", F.when(F.col("valid_json"), observation_elements(p, body_col)))

@@ -12,8 +12,9 @@ row per month and task, never a hot partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tessera.functions import exact_mean, month_end, month_index, month_key
 from tessera.sources.schemas import RATE
@@ -29,12 +30,22 @@ def valid_observations(obs: DataFrame) -> DataFrame:
     )
 
 
-def monthly_measures(obs: DataFrame, spec: MartSpec = PRESET) -> DataFrame:
+def _fitted(value: Column, dtype: DataType, column: str, strict: bool) -> Column:
+    """``value`` as ``dtype``. One too large for it is an error if ``strict``, and null otherwise."""
+    fitted = value.try_cast(dtype)
+    if not strict:
+        return fitted
+    message = F.concat(F.lit(f"{column} does not fit {dtype.simpleString()} in the month ending "), F.col("month_end").cast("string"))
+    return F.when(value.isNotNull() & fitted.isNull(), F.raise_error(message).cast(dtype)).otherwise(fitted)
+
+
+def monthly_measures(obs: DataFrame, spec: MartSpec = PRESET, strict: bool = False) -> DataFrame:
     """Wide monthly table: one row per month end holding a valid row of *any* series.
 
     Each measure reads exactly one series id (case-sensitive). Means are
     rounded half away from zero to the measure's type; the spread is the
-    difference of the exact means, rounded once.
+    difference of the exact means, rounded once. A measure too large for its
+    type is null, or fails the query if ``strict``.
     """
     valid = valid_observations(obs).select(
         "series_id",
@@ -52,11 +63,10 @@ def monthly_measures(obs: DataFrame, spec: MartSpec = PRESET) -> DataFrame:
             raise ValueError(f"unknown monthly rule {m.rule!r}")
     rolled = valid.groupBy("month_end").agg(*aggs)
 
-    cols = {m.column: F.col(f"_exact_{m.column}").try_cast(m.dtype) for m in spec.measures}
+    cols = {m.column: _fitted(F.col(f"_exact_{m.column}"), m.dtype, m.column, strict) for m in spec.measures}
     sp = spec.spread
-    cols[sp.column] = (
-        F.col(f"_exact_{sp.long_leg}") - F.col(f"_exact_{sp.short_leg}")
-    ).try_cast(sp.dtype)
+    cols[sp.column] = _fitted(
+        F.col(f"_exact_{sp.long_leg}") - F.col(f"_exact_{sp.short_leg}"), sp.dtype, sp.column, strict)
     return rolled.select(
         month_key("month_end").alias("month_key"),
         *[cols[c].alias(c) for c in spec.column_order],

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import exact_mean, month_key
+from tessera.functions import exact_mean, is_missing_marker, month_key, null_safe_differs, parse_value
+from tessera.operators import ingest
 from tessera.operators.monthly import valid_observations
 from tessera.sources.schemas import RATE
 
@@ -283,3 +284,23 @@ def table_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.greatest(F.col("nb") - F.col("na"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_before"),
         F.coalesce(F.sum(F.greatest(F.col("na") - F.col("nb"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_after"),
     )
+
+
+def lineage_faults(obs: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Rows whose ``source_raw_id`` names a payload that does not hold them, with the first reason that applies.
+
+    Bodies never meet the observations: the join sees one typed row per payload
+    and date. It is on both columns, so a payload that wrote many rows is spread.
+    """
+    judged = obs.filter(F.col("source_raw_id").isNotNull())
+    heads = payloads.select(F.col("raw_id").alias("source_raw_id"), F.col("run_id").alias("_run"), F.col("series_id").alias("_series"))
+    typed = ingest.flatten_observations(payloads).select(
+        "raw_id", "observation_date", "position",
+        F.struct(parse_value("value_text").alias("v"), is_missing_marker("value_text").alias("m")).alias("_e"))
+    last = typed.groupBy(F.col("raw_id").alias("source_raw_id"), "observation_date").agg(F.max_by("_e", "position").alias("_e"))
+    found = judged.join(heads, "source_raw_id", "left").join(last, ["source_raw_id", "observation_date"], "left")
+    reason = (F.when(F.col("_run").isNull(), "no_payload").when(~F.col("run_id").eqNullSafe(F.col("_run")), "other_run")
+              .when(~F.col("series_id").eqNullSafe(F.col("_series")), "other_series").when(F.col("_e").isNull(), "no_element")
+              .when(null_safe_differs([(F.col("observation_value"), F.col("_e.v")), (F.col("is_missing"), F.col("_e.m"))]), "other_value"))
+    return found.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        "series_id", "observation_date", "observation_value", "is_missing", "run_id", "source_raw_id", "reason")

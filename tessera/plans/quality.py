@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import monthly, quality
+from tessera.operators import gaps, monthly, quality
 from tessera.sources.tables import read_table
 
 #: Spot-check parameters used when none are given: the preset's rate series
@@ -135,3 +135,13 @@ def panel_yoy_change(spark: SparkSession, root: str) -> DataFrame:
 def panel_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles and 1st/99th percentiles of every series."""
     return monthly.panel_value_quantiles(_obs(spark, root))
+
+
+def series_gap_report(spark: SparkSession, root: str, allowed: dict[str, int] = gaps.ALLOWED) -> DataFrame:
+    """Runs of business days, weeks, months or quarters without a value, longer than ``allowed``."""
+    return gaps.series_gaps(_obs(spark, root), allowed)
+
+
+def lineage_trace_check(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows that the raw payload they name does not bear out, with the reason."""
+    return quality.lineage_faults(_obs(spark, root), read_table(spark, root, "payloads"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -125,86 +125,116 @@ def load_runs(wh: Warehouse, load_ts=DEFAULT_LOAD_TS, pipeline_name: str = PIPEL
     runs = wh.overwrite("_runs_in_load", runs)
     if runs.isEmpty():
         return spark.createDataFrame([], silver_changes_schema(spark))
-
-    staged, faults = silver.stage_runs(payloads, runs, catalog)
-    win = silver.winners(staged, load_ts)
-    changes = wh.overwrite("_silver_changes", silver.observation_changes(obs, win))
-    if not record:
+    attempts = start_attempts(wh, runs, pipeline_name, load_ts) if record else None
+    try:
+        elements = wh.overwrite("_elements_in_load", silver.run_elements(payloads, runs))
+        staged, faults = silver.stage_runs(elements, runs, catalog)
+        staged = wh.overwrite("_silver_staged", staged)
+        changes = wh.overwrite("_silver_changes", silver.observation_changes(obs, silver.winners(staged, load_ts)))
+        if not record:
+            wh.overwrite("observations", silver.apply_changes(obs, changes))
+            return changes
+        outcome = wh.overwrite("_run_outcomes", run_outcomes(obs, runs, staged, faults))
         wh.overwrite("observations", silver.apply_changes(obs, changes))
-        return changes
+        loaded = outcome.filter(~F.col("failed")).select("run_id")
+        enriched = silver.series_enrich(payloads.join(loaded, "run_id", "left_semi"), catalog)
+        new_dim = upsert_series_dim(wh.read("series_dim"), enriched, load_ts)
+        wh.overwrite("series_dim", new_dim.drop("action"))
+    except Exception as exc:
+        if record:
+            finish_attempts(wh, attempts, runs.select(
+                "run_id", "first_ingestion_ts_utc", F.lit(True).alias("failed"), F.lit(str(exc)).alias("error"),
+                *(F.lit(0).alias(c) for c in ("rows_staged", "rows_inserted", "rows_updated"))), pipeline_name, load_ts)
+        raise
+    finish_attempts(wh, attempts, outcome, pipeline_name, load_ts)
+    return changes
+
 
-    per_run = silver.per_run_actions(obs, staged)
+def run_outcomes(obs: DataFrame, runs: DataFrame, staged: DataFrame, faults: DataFrame) -> DataFrame:
+    """Per run: whether it failed and why, and its staged, inserted and updated rows."""
     staged_n = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_staged"))
-    outcome = wh.overwrite("_run_outcomes", runs.join(faults, "run_id", "left")
-                           .join(staged_n, "run_id", "left").join(per_run, "run_id", "left")
-                           .select("run_id", "first_ingestion_ts_utc",
-                                   F.coalesce("failed", F.lit(False)).alias("failed"), "error",
-                                   F.coalesce("rows_staged", F.lit(0)).alias("rows_staged"),
-                                   F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
-                                   F.coalesce("rows_updated", F.lit(0)).alias("rows_updated")))
-
-    wh.overwrite("observations", silver.apply_changes(obs, changes))
-    loaded = outcome.filter(~F.col("failed")).select("run_id")
-    loaded_payloads = payloads.join(loaded, "run_id", "left_semi")
-    enriched = silver.series_enrich(loaded_payloads, catalog)
-    new_dim = upsert_series_dim(wh.read("series_dim"), enriched, load_ts)
-    wh.overwrite("series_dim", new_dim.drop("action"))
-    write_tracker(wh, outcome, pipeline_name, load_ts)
-    write_load_log(wh, outcome, pipeline_name, load_ts)
-    return changes
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_staged", "rows_inserted", "rows_updated")]
+    return (runs.join(faults, "run_id", "left").join(staged_n, "run_id", "left")
+            .join(silver.per_run_actions(obs, staged), "run_id", "left")
+            .select("run_id", "first_ingestion_ts_utc", F.coalesce("failed", F.lit(False)).alias("failed"), "error", *counts))
 
 
 def silver_changes_schema(spark: SparkSession) -> StructType:
     return StructType(list(OBSERVATIONS.fields) + [StructField("action", StringType(), True)])
 
 
-def write_tracker(wh: Warehouse, outcome: DataFrame, pipeline_name: str, load_ts) -> DataFrame:
-    """One tracker row per run attempt: SUCCESS with counts, or FAILED with the error."""
+def start_attempts(wh: Warehouse, runs: DataFrame, pipeline_name: str, load_ts) -> DataFrame:
+    """Record in tracker and log that loading ``runs`` begins; returns the new tracker rows.
+
+    They stay ``STARTED`` if the job is stopped, and the next one tries again.
+    """
     base = max_id(wh.read("load_tracker"), "silver_load_tracker_id")
-    failed = F.col("failed")
     ts = F.lit(load_ts).cast("timestamp_ntz")
-    rows = outcome.select(
-        "run_id", "first_ingestion_ts_utc",
-        F.lit(pipeline_name).alias("pipeline_name"), F.lit("bronze").alias("source_layer"),
-        F.lit("silver").alias("target_layer"),
-        F.when(failed, F.lit("FAILED")).otherwise(F.lit("SUCCESS")).alias("status"),
-        F.lit(BATCH_SIZE).alias("batch_size"),
-        F.when(~failed, F.col("rows_staged")).cast("int").alias("total_rows_staged"),
-        F.when(~failed, F.col("rows_inserted")).cast("int").alias("total_rows_inserted"),
-        F.when(~failed, F.col("rows_updated")).cast("int").alias("total_rows_updated"),
-        F.when(failed, cut_error_text("error")).alias("error_message"),
-        ts.alias("started_utc_dt"), ts.alias("finished_utc_dt"),
-        ts.alias("created_utc_dt"), ts.alias("modified_utc_dt"),
-    )
-    with_ids = assign_ids(rows, [F.col("first_ingestion_ts_utc"), F.col("run_id")],
-                          "silver_load_tracker_id", base)
-    return wh.append("load_tracker", with_ids.select(*[f.name for f in LOAD_TRACKER.fields]))
-
-
-def write_load_log(wh: Warehouse, outcome: DataFrame, pipeline_name: str, load_ts) -> DataFrame:
-    """STARTED and SUCCESS/FAILED log rows for every run attempt."""
+    given = {"run_id": F.col("run_id"), "pipeline_name": F.lit(pipeline_name), "source_layer": F.lit("bronze"),
+             "target_layer": F.lit("silver"), "status": F.lit("STARTED"), "batch_size": F.lit(BATCH_SIZE),
+             "started_utc_dt": ts, "created_utc_dt": ts, "modified_utc_dt": ts}
+    fields = [f for f in LOAD_TRACKER.fields if f.name != "silver_load_tracker_id"]
+    rows = runs.select("first_ingestion_ts_utc", *(
+        given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+    order = [F.col("first_ingestion_ts_utc"), F.col("run_id")]
+    with_ids = assign_ids(rows, order, "silver_load_tracker_id", base)
+    attempts = wh.append("load_tracker", with_ids.select(*LOAD_TRACKER.fieldNames()))
+    append_log(wh, runs.select(
+        "first_ingestion_ts_utc", "run_id", F.lit(pipeline_name).alias("pipeline_name"),
+        F.lit(None).cast("string").alias("series_id"), F.lit("STARTED").alias("status"),
+        F.lit("Merging the run's observations").alias("message"), F.lit(None).cast("int").alias("http_status_code"),
+        F.lit(None).cast("int").alias("row_count"), ts.alias("started_utc_dt"),
+        F.lit(None).cast("timestamp_ntz").alias("finished_utc_dt")), order)
+    return attempts
+
+
+def finish_attempts(wh: Warehouse, attempts: DataFrame, outcome: DataFrame, pipeline_name: str, load_ts) -> None:
+    """Set the tracker rows of ``attempts`` to SUCCESS with counts or FAILED with the error, and log it."""
     ts = F.lit(load_ts).cast("timestamp_ntz")
-    failed = F.col("failed")
-    done_msg = F.when(failed, F.col("error")).otherwise(F.concat(
+    failed, ok = F.col("failed"), ~F.col("failed")
+    status = F.when(failed, F.lit("FAILED")).otherwise(F.lit("SUCCESS"))
+    ended = {"status": status, "error_message": F.when(failed, cut_error_text("error")),
+             "total_rows_staged": F.when(ok, F.col("rows_staged")), "total_rows_inserted": F.when(ok, F.col("rows_inserted")),
+             "total_rows_updated": F.when(ok, F.col("rows_updated")), "finished_utc_dt": ts, "modified_utc_dt": ts}
+    done = attempts.join(outcome, "run_id").select(*(
+        ended.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in LOAD_TRACKER.fields))
+    others = wh.read("load_tracker").join(attempts.select("silver_load_tracker_id"), "silver_load_tracker_id", "left_anti")
+    wh.overwrite("load_tracker", others.select(*LOAD_TRACKER.fieldNames()).unionByName(done))
+    message = F.when(failed, F.col("error")).otherwise(F.concat(
         F.lit("Rows staged: "), F.col("rows_staged").cast("string"),
         F.lit("; new keys: "), F.col("rows_inserted").cast("string"),
         F.lit("; changed keys: "), F.col("rows_updated").cast("string")))
-    common = [F.lit(pipeline_name).alias("pipeline_name"), "run_id",
-              F.lit(None).cast("string").alias("series_id")]
-    started = outcome.select(
-        *common, F.lit("STARTED").alias("status"),
-        F.lit("Merging the run's observations").alias("message"),
-        F.lit(None).cast("int").alias("http_status_code"), F.lit(None).cast("int").alias("row_count"),
-        ts.alias("started_utc_dt"), F.lit(None).cast("timestamp_ntz").alias("finished_utc_dt"),
-        "first_ingestion_ts_utc", F.lit(0).alias("_phase"))
-    finished = outcome.select(
-        *common, F.when(failed, F.lit("FAILED")).otherwise(F.lit("SUCCESS")).alias("status"),
-        done_msg.alias("message"), F.lit(None).cast("int").alias("http_status_code"),
-        F.when(~failed, F.col("rows_staged")).cast("int").alias("row_count"),
-        ts.alias("started_utc_dt"), ts.alias("finished_utc_dt"),
-        "first_ingestion_ts_utc", F.lit(1).alias("_phase"))
-    rows = started.unionByName(finished)
-    return append_log(wh, rows, [F.col("first_ingestion_ts_utc"), F.col("run_id"), F.col("_phase")])
+    append_log(wh, outcome.select(
+        "first_ingestion_ts_utc", "run_id", F.lit(pipeline_name).alias("pipeline_name"),
+        F.lit(None).cast("string").alias("series_id"), status.alias("status"), message.alias("message"),
+        F.lit(None).cast("int").alias("http_status_code"), F.when(ok, F.col("rows_staged")).cast("int").alias("row_count"),
+        ts.alias("started_utc_dt"), ts.alias("finished_utc_dt")), [F.col("first_ingestion_ts_utc"), F.col("run_id")])
+
+
+def reload_run(wh: Warehouse, run_id: str | None = None, load_ts=DEFAULT_LOAD_TS,
+               pipeline_name: str = PIPELINE_SILVER) -> DataFrame:
+    """Load one run again, whatever the tracker says, and return all its attempts in order.
+
+    By default it is the run whose successful load was tracked last. A run that
+    bronze lacks is not attempted and gives no rows.
+    """
+    stored = wh.read("payloads").select("run_id").distinct()
+    mine = F.col("pipeline_name") == F.lit(pipeline_name)
+    if run_id is None:
+        last = wh.read("load_tracker").filter(mine & (F.col("status") == F.lit("SUCCESS"))).join(stored, "run_id", "left_semi") \
+            .agg(F.max_by("run_id", "silver_load_tracker_id")).first()
+        run_id = last[0]
+    if run_id is not None:
+        load_runs(wh, load_ts, pipeline_name, run_id=run_id)
+    tracked = wh.read("load_tracker").filter(mine & (F.col("run_id") == F.lit(run_id))).join(stored, "run_id", "left_semi")
+    nth = F.row_number().over(Window.partitionBy("run_id").orderBy("silver_load_tracker_id"))
+    return tracked.select(nth.cast("bigint").alias("attempt"), "run_id", "status", "total_rows_staged",
+                          "total_rows_inserted", "total_rows_updated", "error_message")
+
+
+def run_reload(spark: SparkSession, root: str, run_id: str | None = None, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+    """Reload one run into silver and show its attempts, the new one last."""
+    return reload_run(Warehouse(spark, new_work_root(spark, "run-reload"), seed=root), run_id, load_ts)
 
 
 def silver_load(spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
@@ -217,6 +247,64 @@ def silver_load(spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS) -> Data
     return load_runs(wh, load_ts)
 
 
+class Arrivals:
+    """Payload rows that one stream has brought, kept as elements below a warehouse.
+
+    Runs may arrive in parts, late or out of order, and a late part may prove a
+    run faulty. So each batch settles the keys of its runs anew from all elements
+    so far, over the rows that silver held for those keys before the stream. Each
+    table is written once per batch; a repeated batch finds its part and goes on.
+    """
+
+    def __init__(self, wh: Warehouse, stream: str, pipeline_name: str = PIPELINE_SILVER):
+        self.wh, self.pipeline_name = wh, pipeline_name
+        self._elements, self._before, self._done = (f"silver_{kind}_{stream}" for kind in ("elements", "before", "batches"))
+
+    def load(self, payloads: DataFrame, batch_id: int, load_ts=DEFAULT_LOAD_TS) -> None:
+        """Bring silver up to date with one batch of payload rows."""
+        wh, tag = self.wh, f"{batch_id:09d}"
+        if wh.has(self._done, tag):
+            return
+        keys = silver.KEYS
+        loaded = wh.read("load_tracker").filter((F.col("pipeline_name") == self.pipeline_name) & (F.col("status") == "SUCCESS"))
+        if wh.paths(self._elements):  # runs that this stream loads itself may still grow
+            loaded = loaded.join(wh.read(self._elements).select("run_id").distinct(), "run_id", "left_anti")
+        pending = payloads.select("run_id").distinct().join(loaded, "run_id", "left_anti")
+        new = wh.append(self._elements, silver.run_elements(payloads, pending).withColumn("batch", F.lit(batch_id)), tag)
+        elements = wh.read(self._elements, new.schema)
+        now = wh.overwrite("_runs_in_batch", silver.run_order(elements).join(new.select("run_id").distinct(), "run_id", "left_semi"))
+        if now.isEmpty():
+            return
+        attempts = start_attempts(wh, now, self.pipeline_name, load_ts)
+
+        dated = elements.filter(F.col("observation_date").isNotNull())
+        touched = wh.overwrite("_keys_in_batch", dated.join(now, "run_id", "left_semi").select(*keys).distinct())
+        known = dated.filter(F.col("batch") < batch_id).select(*keys)
+        obs = wh.read("observations")
+        wh.append(self._before, obs.join(touched.join(known, keys, "left_anti"), keys, "left_semi").select(*silver.SILVER_COLUMNS), tag)
+        before = wh.read(self._before, OBSERVATIONS).join(touched, keys, "left_semi")
+
+        faults = silver.run_faults(elements)
+        good = silver.loadable_elements(elements.join(touched, keys, "left_semi"), silver.run_order(elements), faults)
+        staged = wh.overwrite("_silver_staged", ingest.type_observations(good, wh.read("series_catalog")))
+        settled = silver.apply_changes(before, silver.observation_changes(before, silver.winners(staged, load_ts)))
+        outcome = wh.overwrite("_run_outcomes", run_outcomes(before, now, staged, faults))
+        wh.overwrite("observations", obs.join(touched, keys, "left_anti").select(*silver.SILVER_COLUMNS).unionByName(settled))
+        loaded_now = elements.join(outcome.filter(~F.col("failed")), "run_id", "left_semi")
+        enriched = silver.series_enrich(loaded_now, wh.read("series_catalog"))
+        wh.overwrite("series_dim", upsert_series_dim(wh.read("series_dim"), enriched, load_ts).drop("action"))
+        finish_attempts(wh, attempts, outcome, self.pipeline_name, load_ts)
+        wh.append(self._done, wh.spark.range(1), tag)
+
+    def changes(self, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+        """What the stream has changed in silver so far, one row per key, with ``action``."""
+        if not self.wh.paths(self._before):
+            return self.wh.spark.createDataFrame([], silver_changes_schema(self.wh.spark))
+        elements = self.wh.read(self._elements)
+        staged, _ = silver.stage_runs(elements, silver.run_order(elements), self.wh.read("series_catalog"))
+        return silver.observation_changes(self.wh.read(self._before, OBSERVATIONS), silver.winners(staged, load_ts))
+
+
 def observations_upsert(spark: SparkSession, root: str, run_id: str | None = None,
                         load_ts=DEFAULT_LOAD_TS) -> DataFrame:
     """Force-load one run (the latest by default) whatever the tracker says."""
@@ -229,23 +317,18 @@ def per_run_action_counts(spark: SparkSession, root: str) -> DataFrame:
     """Staged, inserted and updated rows per pending run, as if loaded in order."""
     payloads = read_table(spark, root, "payloads")
     runs = silver.pending_runs(payloads, read_table(spark, root, "load_tracker"), PIPELINE_SILVER)
-    obs = read_table(spark, root, "observations")
-    staged, faults = silver.stage_runs(payloads, runs, read_table(spark, root, "series_catalog"))
-    per_run = silver.per_run_actions(obs, staged)
-    staged_n = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("_staged"))
-    j = runs.join(faults, "run_id", "left").join(staged_n, "run_id", "left").join(per_run, "run_id", "left")
-    ok = ~F.coalesce(F.col("failed"), F.lit(False))
-    return j.select(
+    wh = Warehouse(spark, new_work_root(spark, "action-counts"), seed=root)
+    elements = wh.overwrite("elements", silver.run_elements(payloads, runs))
+    staged, faults = silver.stage_runs(elements, runs, read_table(spark, root, "series_catalog"))
+    ok = ~F.col("failed")
+    return run_outcomes(read_table(spark, root, "observations"), runs, staged, faults).select(
         "run_id", F.when(ok, F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("status"),
-        F.when(ok, F.coalesce("_staged", F.lit(0))).cast("bigint").alias("rows_staged"),
-        F.when(ok, F.coalesce("rows_inserted", F.lit(0))).cast("bigint").alias("rows_inserted"),
-        F.when(ok, F.coalesce("rows_updated", F.lit(0))).cast("bigint").alias("rows_updated"))
+        *(F.when(ok, F.col(c)).cast("bigint").alias(c) for c in ("rows_staged", "rows_inserted", "rows_updated")))
 
 
-def rebuild_observations(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Silver rebuilt from all of bronze, from an empty table, tracker ignored."""
-    runs = silver.run_order(payloads)
-    staged, _ = silver.stage_runs(payloads, runs, catalog)
+def rebuild_observations(elements: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Silver rebuilt from all elements of bronze, from an empty table, tracker ignored."""
+    staged, _ = silver.stage_runs(elements, silver.run_order(elements), catalog)
     return silver.winners(staged)
 
 
@@ -255,5 +338,6 @@ def silver_rebuild_from_bronze(spark: SparkSession, root: str) -> DataFrame:
     The current table stays readable until the new generation is committed.
     """
     wh = Warehouse(spark, new_work_root(spark, "silver-rebuild"), seed=root)
-    rebuilt = rebuild_observations(wh.read("payloads"), wh.read("series_catalog"))
+    elements = wh.overwrite("_elements", silver.run_elements(wh.read("payloads")))
+    rebuilt = rebuild_observations(elements, wh.read("series_catalog"))
     return wh.overwrite("observations", rebuilt)

@@ -109,12 +109,16 @@ METADATA_BODY = StructType([
     StructField("_corrupt_record", S, True),
 ])
 
+PANEL_OBSERVATIONS = StructType([StructField("entity_id", StringType(), True)] + [
+    f for f in OBSERVATIONS.fields if f.name in ("series_id", "observation_date", "observation_value", "is_missing", "native_frequency")])
+
 TABLES: dict[str, StructType] = {
     "responses": RESPONSES,
     "payloads": PAYLOADS,
     "series_catalog": SERIES_CATALOG,
     "series_dim": SERIES_DIM,
     "observations": OBSERVATIONS,
+    "panel_observations": PANEL_OBSERVATIONS,
     "load_tracker": LOAD_TRACKER,
     "run_log": RUN_LOG,
     "date_dim": DATE_DIM,

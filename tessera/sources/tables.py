@@ -118,6 +118,10 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
 
+    def has(self, name: str, tag: str) -> bool:
+        """Whether rows were added to ``name`` under ``tag``."""
+        return any(t == tag and self._committed(path) for _, _, t, path in self._generations(name))
+
     # ---- writes --------------------------------------------------------
     def _write(self, name: str, df: DataFrame, kind: str, tag: str | None) -> DataFrame:
         schema = TABLES.get(name, df.schema)

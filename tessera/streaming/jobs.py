@@ -49,11 +49,9 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def _batch_tag(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
-    """A name for one batch of one stream. The stream's id is in its checkpoint,
-    so a restarted stream repeats its names and another stream never uses them."""
-    stream = spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
-    return f"stream-{stream}-{batch_id:09d}"
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id in a stream's checkpoint: a restarted stream keeps it, and no other has it."""
+    return spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
 
 
 def ingest_stream(wh: Warehouse, source: tuple[str, str | None], checkpoint: str, available_now: bool = True):
@@ -62,7 +60,7 @@ def ingest_stream(wh: Warehouse, source: tuple[str, str | None], checkpoint: str
     stream = read_stream(spark, source, RESPONSES)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        bronze.ingest_responses(wh, df, tag=_batch_tag(spark, checkpoint, batch_id))
+        bronze.ingest_responses(wh, df, tag=f"stream-{stream_id(spark, checkpoint)}-{batch_id:09d}")
 
     return _run(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
 
@@ -77,44 +75,21 @@ def bronze_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_stream(wh: Warehouse, source: tuple[str, str | None], checkpoint: str, load_ts=silver.DEFAULT_LOAD_TS,
                   available_now: bool = True):
-    """Load each run once as its payload rows arrive.
-
-    A batch loads the pending runs it mentions, reading their payloads from
-    bronze; runs already recorded as loaded are skipped, so replaying a batch
-    changes nothing. Each batch's change rows are kept under its batch id.
-    """
+    """Keep silver current as payload rows arrive; see :class:`silver.Arrivals`."""
     spark = wh.spark
-    stream = read_stream(spark, source, PAYLOADS)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        runs = df.select("run_id").distinct()
-        changes = silver.load_runs(wh, load_ts, only_runs=runs)
-        wh.append("silver_stream_changes", changes.withColumn("_batch", F.lit(batch_id)),
-                  tag=_batch_tag(spark, checkpoint, batch_id))
-
-    return _run(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
-
+        silver.Arrivals(wh, stream_id(spark, checkpoint)).load(df, batch_id, load_ts)
 
-def stream_changes(wh: Warehouse) -> DataFrame:
-    """Net change rows over all batches: per key the last batch's row, an
-    insert if the key was first inserted by the stream."""
-    ch = wh.read("silver_stream_changes") if wh.paths("silver_stream_changes") else None
-    if ch is None:
-        return wh.spark.createDataFrame([], silver.silver_changes_schema(wh.spark))
-    keys = ["series_id", "observation_date"]
-    cols = [c for c in ch.columns if c not in keys + ["action", "_batch"]]
-    g = ch.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), "_batch").alias("_r"),
-        F.bool_or(F.col("action") == F.lit("INSERT")).alias("_ins"))
-    return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols],
-                    F.when(F.col("_ins"), F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("action"))
+    return _run(read_stream(spark, source, PAYLOADS).writeStream.foreachBatch(batch), checkpoint, available_now)
 
 
 def silver_load_stream(spark: SparkSession, root: str) -> DataFrame:
     """Silver load driven by a stream over bronze payloads; returns the net change rows."""
     wh = Warehouse(spark, new_work_root(spark, "silver-stream"), seed=root)
-    silver_stream(wh, _source(spark, root, "payloads"), f"{wh.root}/_checkpoints/silver")
-    return stream_changes(wh)
+    checkpoint = f"{wh.root}/_checkpoints/silver"
+    silver_stream(wh, _source(spark, root, "payloads"), checkpoint)
+    return silver.Arrivals(wh, stream_id(spark, checkpoint)).changes()
 
 
 def run_status_view(spark: SparkSession, source: tuple[str, str | None], target: Warehouse, checkpoint: str,

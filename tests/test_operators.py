@@ -141,7 +141,7 @@ def test_winners_follow_ingestion_order(spark):
     cat = spark.createDataFrame([("S", "n", "D", None, None, "FRED")],
                                 "series_id string, series_name string, native_frequency string, units string, "
                                 "seasonal_adjustment string, source_name string")
-    staged, faults = silver.stage_runs(p, silver.run_order(p), cat)
+    staged, faults = silver.stage_runs(silver.run_elements(p), silver.run_order(p), cat)
     w = {r.observation_date: (r.observation_value, r.is_missing, r.run_id) for r in silver.winners(staged).collect()}
     assert w[D(2020, 1, 2)] == (Decimal("3.000000"), False, "aa")
     assert w[D(2020, 1, 3)] == (None, True, "aa")
@@ -154,12 +154,12 @@ def test_loading_together_equals_loading_in_order(spark):
                                     "seasonal_adjustment string, source_name string")
     empty = spark.createDataFrame([], OBSERVATIONS)
     ts = dt.datetime(2026, 3, 1)
-    staged, _ = silver.stage_runs(p, silver.run_order(p), cat)
+    staged, _ = silver.stage_runs(silver.run_elements(p), silver.run_order(p), cat)
     together = silver.apply_changes(empty, silver.observation_changes(empty, silver.winners(staged, ts)))
     state = empty
     for run in ("zz", "aa"):
         runs = silver.run_order(p).filter(F.col("run_id") == run)
-        st, _ = silver.stage_runs(p, runs, cat)
+        st, _ = silver.stage_runs(silver.run_elements(p), runs, cat)
         state = silver.apply_changes(state, silver.observation_changes(state, silver.winners(st, ts)))
         state = spark.createDataFrame(state.collect(), OBSERVATIONS)
     assert sorted(together.collect()) == sorted(state.collect())
