@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import is_valid_json, observation_elements, parse_observation_body, redact_api_key, strict_date
+from tessera.operators.sizing import broadcast_if_small
 from tessera.sources.schemas import METADATA_BODY
 
 META, OBS = "series", "series/observations"
@@ -20,11 +21,13 @@ _JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_recor
 def latest_responses(responses: DataFrame) -> DataFrame:
     """Latest metadata and observations response per series, side by side.
 
-    Latest is by fetch time, then response id, via ``max_by``; the bodies
-    travel through one aggregation keyed by series.
+    Latest is by fetch time, then response id. Times and ids alone decide, so
+    only the bodies of the latest responses are read on and shuffled.
     """
     r = responses.filter(F.col("endpoint").isin(META, OBS))
     order = F.struct("fetched_ts_utc", "response_id")
+    latest = r.groupBy("series_id", "endpoint").agg(F.max(order).alias("_l")).select(F.col("_l.response_id").alias("response_id"))
+    r = r.join(broadcast_if_small(latest), "response_id", "left_semi")
     resp = F.struct("http_status_code", "body", "source_url")
     g = r.groupBy("series_id").agg(
         F.max_by(F.when(F.col("endpoint") == META, resp), F.when(F.col("endpoint") == META, order)).alias("meta"),
@@ -83,7 +86,7 @@ def _classified(responses: DataFrame) -> DataFrame:
 
 def series_metadata(responses: DataFrame) -> DataFrame:
     """Title, frequency, units and adjustment from each series' latest metadata response."""
-    c = _classified(responses).filter(F.col("_meta_ok"))
+    c = _classified(responses.filter(F.col("endpoint") == META)).filter(F.col("_meta_ok"))
     _, cols = _metadata_columns(F.col("_m"))
     return c.select("series_id", *cols)
 

@@ -178,12 +178,16 @@ def publication_lag(fact: DataFrame, n: int = 50) -> DataFrame:
 
 def orphan_keys(fact: DataFrame, date_dim: DataFrame, obs: DataFrame, series_dim: DataFrame,
                 payloads: DataFrame) -> DataFrame:
-    """Child rows whose non-NULL foreign key finds no parent, per relation."""
+    """Child rows whose non-NULL foreign key finds no parent, per relation.
+
+    Children are counted per key before they meet their parents, so a key with
+    very many rows is no hot one.
+    """
     def orphans(child: DataFrame, ckey: str, parent: DataFrame, pkey: str, name: str) -> DataFrame:
         keys = parent.select(F.col(pkey).alias("_k")).distinct()
-        c = child.select(F.col(ckey).alias("_k")).filter(F.col("_k").isNotNull())
+        c = child.filter(F.col(ckey).isNotNull()).groupBy(F.col(ckey).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
         missing = c.join(keys, "_k", "left_anti")
-        return missing.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+        return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows")).select(
             F.lit(name).alias("relation"), "orphan_rows")
     return (
         orphans(fact, "month_key", date_dim, "date_key", "monthly_fact.month_key->date_dim.date_key")

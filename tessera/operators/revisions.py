@@ -18,15 +18,16 @@ def observation_revisions(payloads: DataFrame) -> DataFrame:
     Each run's version of a key is its element with the greatest
     ``(raw_id, position)``. Runs are ordered by first ingestion time, then
     run id. The window runs over one key's versions, at most one per run.
+    Elements are dealt by key once, which serves all later steps.
     """
     runs = payloads.groupBy("run_id").agg(F.min("ingestion_ts_utc").alias("_first_ts"))
     flat = ingest.flatten_observations(payloads)
     typed = flat.select(
         "raw_id", "run_id", "series_id", "position", "observation_date",
         ingest.parse_value("value_text").alias("v"), ingest.is_missing_marker("value_text").alias("m"))
-    per_run = typed.groupBy("run_id", *KEYS).agg(
-        F.max_by(F.struct("v", "m"), F.struct("raw_id", "position")).alias("_ver"))
-    versions = per_run.join(broadcast_if_small(runs), "run_id").select(
+    dealt = typed.join(broadcast_if_small(runs), "run_id").repartition(*KEYS)
+    versions = dealt.groupBy(*KEYS, "_first_ts", "run_id").agg(
+        F.max_by(F.struct("v", "m"), F.struct("raw_id", "position")).alias("_ver")).select(
         *KEYS, F.struct("_first_ts", "run_id").alias("_ord"), "_ver")
     w = Window.partitionBy(*KEYS).orderBy("_ord")
     prev = F.lag("_ver").over(w)

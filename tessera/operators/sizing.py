@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension (in rows) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+#: Largest side (in bytes, its values as text) that is broadcast to every task.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint ``df`` for broadcast when its rows hold at most ``max_bytes``.
 
-    The check runs one count over the (small) dimension. A larger side is
-    joined normally, letting Spark shuffle both sides on the key; this keeps
+    The bytes are added up where the rows are. A larger side is joined
+    normally, letting Spark shuffle both sides on the key; this keeps
     multi-MB payload rows from being shuffled just to meet a run list.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in df.columns), F.lit(8))
+    size = df.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -5,6 +5,7 @@ winners per key by one aggregation, changes by one union-and-group with the
 stored table. Writes go to new generations of the warehouse tables, in the
 order observations, series dimension, tracker, run log, so a job stopped
 half-way leaves its runs pending and a rerun finds nothing left to change.
+Of the observations, a load reads and writes only the buckets it has keys for.
 """
 
 from __future__ import annotations
@@ -117,7 +118,6 @@ def load_runs(wh: Warehouse, load_ts=DEFAULT_LOAD_TS, pipeline_name: str = PIPEL
     spark = wh.spark
     payloads = wh.read("payloads")
     tracker = wh.read("load_tracker")
-    obs = wh.read("observations")
     catalog = wh.read("series_catalog")
     runs = silver.pending_runs(payloads, tracker, pipeline_name, run_id)
     if only_runs is not None:
@@ -130,12 +130,14 @@ def load_runs(wh: Warehouse, load_ts=DEFAULT_LOAD_TS, pipeline_name: str = PIPEL
         elements = wh.overwrite("_elements_in_load", silver.run_elements(payloads, runs))
         staged, faults = silver.stage_runs(elements, runs, catalog)
         staged = wh.overwrite("_silver_staged", staged)
+        buckets = wh.buckets_of("observations", staged)
+        obs = wh.read("observations", buckets=buckets)
         changes = wh.overwrite("_silver_changes", silver.observation_changes(obs, silver.winners(staged, load_ts)))
         if not record:
-            wh.overwrite("observations", silver.apply_changes(obs, changes))
+            wh.replace("observations", silver.apply_changes(obs, changes), buckets)
             return changes
         outcome = wh.overwrite("_run_outcomes", run_outcomes(obs, runs, staged, faults))
-        wh.overwrite("observations", silver.apply_changes(obs, changes))
+        wh.replace("observations", silver.apply_changes(obs, changes), buckets)
         loaded = outcome.filter(~F.col("failed")).select("run_id")
         enriched = silver.series_enrich(payloads.join(loaded, "run_id", "left_semi"), catalog)
         new_dim = upsert_series_dim(wh.read("series_dim"), enriched, load_ts)
@@ -280,7 +282,8 @@ class Arrivals:
         dated = elements.filter(F.col("observation_date").isNotNull())
         touched = wh.overwrite("_keys_in_batch", dated.join(now, "run_id", "left_semi").select(*keys).distinct())
         known = dated.filter(F.col("batch") < batch_id).select(*keys)
-        obs = wh.read("observations")
+        buckets = wh.buckets_of("observations", touched)
+        obs = wh.read("observations", buckets=buckets)
         wh.append(self._before, obs.join(touched.join(known, keys, "left_anti"), keys, "left_semi").select(*silver.SILVER_COLUMNS), tag)
         before = wh.read(self._before, OBSERVATIONS).join(touched, keys, "left_semi")
 
@@ -289,7 +292,7 @@ class Arrivals:
         staged = wh.overwrite("_silver_staged", ingest.type_observations(good, wh.read("series_catalog")))
         settled = silver.apply_changes(before, silver.observation_changes(before, silver.winners(staged, load_ts)))
         outcome = wh.overwrite("_run_outcomes", run_outcomes(before, now, staged, faults))
-        wh.overwrite("observations", obs.join(touched, keys, "left_anti").select(*silver.SILVER_COLUMNS).unionByName(settled))
+        wh.replace("observations", obs.join(touched, keys, "left_anti").select(*silver.SILVER_COLUMNS).unionByName(settled), buckets)
         loaded_now = elements.join(outcome.filter(~F.col("failed")), "run_id", "left_semi")
         enriched = silver.series_enrich(loaded_now, wh.read("series_catalog"))
         wh.overwrite("series_dim", upsert_series_dim(wh.read("series_dim"), enriched, load_ts).drop("action"))

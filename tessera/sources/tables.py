@@ -8,18 +8,33 @@ Spark's ``_SUCCESS`` marker) plus every committed append after it, so a job
 that rewrites a table never overwrites the files it is reading, and a job that
 dies mid-write leaves the previous state readable. One writer per table is
 assumed; there is no transaction log.
+
+Tables in ``BUCKETED`` are laid out in folders by a hash of their key. A ``part``
+generation holds some of these buckets anew, so a change rewrites only the buckets
+that it touches; a reader takes the newest copy of each.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.sources.schemas import TABLES
 
-_GEN = re.compile(r"^g(\d{6,})\.(base|append)(?:\.(.+))?$")
+_GEN = re.compile(r"^g(\d{6,})\.(base|append|part)(?:\.(.+))?$")
+
+#: Tables laid out in buckets, and the column whose hash decides on the bucket.
+BUCKETED = {"observations": "series_id"}
+#: Number of buckets. A table with another number is laid out anew at its next change.
+BUCKETS = 32
+_LAYOUT = f"bucket_of_{BUCKETS}"
+
+
+def _bucket(name: str) -> Column:
+    return F.pmod(F.xxhash64(BUCKETED[name]), F.lit(BUCKETS)).cast("int").alias(_LAYOUT)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -82,18 +97,62 @@ class Warehouse:
         return path_exists(self.spark, f"{path}/_SUCCESS")
 
     def _next_path(self, name: str, kind: str, tag: str | None) -> str:
-        gens = self._generations(name)
         if tag is not None:
-            for seq, k, t, path in gens:
+            for _, k, t, path in self._generations(name):
                 if k == kind and t == tag:
                     return path  # left by an earlier attempt
+        return self._new_path(name, kind, tag)
+
+    def _new_path(self, name: str, kind: str, tag: str | None) -> str:
+        gens = self._generations(name)
         seq = (gens[-1][0] + 1) if gens else 1
         suffix = f".{tag}" if tag else ""
         return f"{self.root}/{name}/g{seq:06d}.{kind}{suffix}"
 
     # ---- reads ---------------------------------------------------------
-    def paths(self, name: str) -> list[str]:
-        """Committed files making up the current state of ``name``."""
+    def _buckets(self, name: str) -> tuple[dict[str, str], list[str]]:
+        """The newest folder of each bucket, and the folders that are not laid out in buckets."""
+        buckets, others = {}, []
+        for path in self._folders(name):
+            found = _GEN.match(path.rsplit("/", 1)[-1])
+            if found and found[2] == "part":
+                for number in found[3].split("-"):
+                    buckets.pop(f"{_LAYOUT}={number}", None)
+            fs, p = _fs(self.spark, path)
+            inside = {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(p)}
+            own = {k: v for k, v in inside.items() if k.startswith("bucket_of_")}
+            buckets.update(own)
+            if not own and not (found and found[2] == "part"):
+                others.append(path)
+        return buckets, others
+
+    def buckets_of(self, name: str, rows: DataFrame) -> list[int] | None:
+        """The buckets of ``name`` that ``rows`` belong to; None if the table is not laid out in them yet."""
+        buckets, others = self._buckets(name)
+        if others or not buckets or any(not b.startswith(f"{_LAYOUT}=") for b in buckets):
+            return None
+        return sorted(r[0] for r in rows.select(_bucket(name)).distinct().collect())
+
+    def paths(self, name: str, buckets: list[int] | None = None) -> list[str]:
+        """Committed folders making up the current state of ``name``, or of some of its buckets."""
+        if name not in BUCKETED:
+            return self._folders(name)
+        found, others = self._buckets(name)
+        if buckets is None:
+            return others + sorted(found.values())
+        return [found[b] for b in (f"{_LAYOUT}={i}" for i in buckets) if b in found]
+
+    def superseded(self, name: str) -> list[str]:
+        """Committed generations that the current state no longer needs.
+
+        They stay for readers that began earlier. Nothing here deletes them: that is
+        up to the owner of the warehouse, once no job reads them.
+        """
+        current = [p.split(":", 1)[-1] + "/" for p in self.paths(name)]
+        return [path for *_, path in self._generations(name)
+                if self._committed(path) and not any(c.startswith(path.split(":", 1)[-1] + "/") for c in current)]
+
+    def _folders(self, name: str) -> list[str]:
         gens = [g for g in self._generations(name) if self._committed(g[3])]
         bases = [i for i, g in enumerate(gens) if g[1] == "base"]
         if bases:
@@ -106,11 +165,11 @@ class Warehouse:
                     break
         return paths + [g[3] for g in gens]
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Current rows of ``name``; tables without a declared schema (job
-        outputs) are read with the schema stored in their files."""
+    def read(self, name: str, schema: StructType | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Current rows of ``name``, or of some of its buckets; tables without a declared
+        schema (job outputs) are read with the schema stored in their files."""
         schema = schema or TABLES.get(name)
-        paths = self.paths(name)
+        paths = self.paths(name, buckets)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no rows and no declared schema")
@@ -126,16 +185,26 @@ class Warehouse:
     def _write(self, name: str, df: DataFrame, kind: str, tag: str | None) -> DataFrame:
         schema = TABLES.get(name, df.schema)
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        path = self._next_path(name, kind, tag)
-        if tag is not None and self._committed(path):
-            return self.spark.read.schema(schema).parquet(path)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+        path = self._new_path(name, kind, tag) if kind == "part" else self._next_path(name, kind, tag)
+        if tag is None or kind == "part" or not self._committed(path):
+            if name in BUCKETED:  # rebalancing splits the bucket of a series with very many rows
+                df.select("*", _bucket(name)).hint("rebalance", F.col(_LAYOUT)) \
+                    .write.mode("overwrite").partitionBy(_LAYOUT).parquet(path)
+            else:
+                df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Write a new full snapshot of ``name``; returns the written rows."""
         return self._write(name, df, "base", None)
 
+    def replace(self, name: str, df: DataFrame, buckets: list[int] | None) -> None:
+        """Write all rows of some buckets of ``name`` anew, or of the whole table if ``buckets`` is None."""
+        if buckets is None:
+            self.overwrite(name, df)
+        elif buckets:
+            self._write(name, df, "part", "-".join(map(str, buckets)))
+
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows to ``name``; returns the written rows.
 
