@@ -128,8 +128,9 @@ def load_runs(wh: Warehouse, load_ts=DEFAULT_LOAD_TS, pipeline_name: str = PIPEL
     attempts = start_attempts(wh, runs, pipeline_name, load_ts) if record else None
     try:
         elements = wh.overwrite("_elements_in_load", silver.run_elements(payloads, runs))
-        staged, faults = silver.stage_runs(elements, runs, catalog)
-        staged = wh.overwrite("_silver_staged", staged)
+        faults = wh.overwrite("_run_faults", silver.run_faults(elements))
+        good = silver.loadable_elements(elements, runs, faults)
+        staged = wh.overwrite("_silver_staged", ingest.type_observations(good, catalog))
         buckets = wh.buckets_of("observations", staged)
         obs = wh.read("observations", buckets=buckets)
         changes = wh.overwrite("_silver_changes", silver.observation_changes(obs, silver.winners(staged, load_ts)))
@@ -287,7 +288,7 @@ class Arrivals:
         wh.append(self._before, obs.join(touched.join(known, keys, "left_anti"), keys, "left_semi").select(*silver.SILVER_COLUMNS), tag)
         before = wh.read(self._before, OBSERVATIONS).join(touched, keys, "left_semi")
 
-        faults = silver.run_faults(elements)
+        faults = wh.overwrite("_run_faults", silver.run_faults(elements))
         good = silver.loadable_elements(elements.join(touched, keys, "left_semi"), silver.run_order(elements), faults)
         staged = wh.overwrite("_silver_staged", ingest.type_observations(good, wh.read("series_catalog")))
         settled = silver.apply_changes(before, silver.observation_changes(before, silver.winners(staged, load_ts)))
