@@ -1,6 +1,6 @@
 """Physical plans keep filters and column pruning at the Parquet scan."""
 
-from tessera.plans import gold, quality
+from tessera.plans import gold, quality, silver
 
 
 def _plan(df):
@@ -18,3 +18,8 @@ def test_series_slice_pushes_date_bounds(spark, sf01):
     plan = _plan(quality.series_slice(spark, sf01))
     assert "GreaterThanOrEqual(observation_date" in plan
     assert "In(series_id" in plan
+
+
+def test_revisions_deal_elements_by_key_once(spark, sf01):
+    plan = _plan(silver.observation_revisions(spark, sf01))
+    assert plan.count("Arguments: hashpartitioning(series_id") == 1

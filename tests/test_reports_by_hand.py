@@ -192,3 +192,12 @@ def test_source_profiles(spark):
         "B": "HTTPError", "C": "JSONDecodeError", "D": "ValueError", "E": "HTTPError", "F": "HTTPError"}
     assert plain(profile.source_profile(responses), "series_id") == [
         ("A", "Newer", "Daily", "%", None, dt.date(2024, 1, 1), dt.date(2024, 1, 2), 2, 1, 50.0)]
+
+
+def test_dashboard_extract(spark):
+    at = dt.datetime(2024, 5, 1, 1, 2, 3, 456789)
+    fact = table(spark, "monthly_fact", dict(month_key=MAR, stress_index=1, load_ts_utc=at), dict(month_key=JAN), dict(month_key=FEB))
+    days = spark.createDataFrame([(dt.date(2024, 3, 31),), (dt.date(2024, 1, 31),), (dt.date(2024, 1, 1),)], "calendar_date date")
+    rows = reporting.dashboard_extract(fact, calendar.calendar_attributes(days)).collect()
+    assert [tuple(r)[:6] for r in rows] == [(JAN, dt.date(2024, 1, 31), 2024, 1, 1, "January"), (MAR, dt.date(2024, 3, 31), 2024, 1, 3, "March")]
+    assert rows[0].stress_index is None and (rows[1].stress_index, rows[1].load_ts_utc) == (1, at)

@@ -4,13 +4,14 @@ import datetime as dt
 import os
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
 from tessera.plans import silver
-from tessera.sources.tables import read_table
+from tessera.sources.schemas import LOAD_TRACKER, OBSERVATIONS, PAYLOADS
+from tessera.sources.tables import Warehouse, read_table
 
 DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
@@ -95,3 +96,27 @@ def test_silver_load_matches_replay(spark, data_root, scale):
                                                r.source_raw_id, r.action)
            for r in silver.silver_load(spark, sf001).collect()}
     assert got == expected
+
+
+def test_rebuild_equals_loading_every_run(spark, sf001, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    for name in ("payloads", "series_catalog"):
+        wh.overwrite(name, read_table(spark, sf001, name))
+    loaded = silver.load_runs(wh).drop("action", "ingestion_ts_utc").collect()
+    rebuilt = silver.silver_rebuild_from_bronze(spark, sf001).drop("ingestion_ts_utc").collect()
+    assert loaded and Counter(loaded) == Counter(rebuilt)
+
+
+def test_forced_run_is_loaded_whatever_the_tracker_says(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    at, day = dt.datetime(2024, 1, 9), lambda d: dt.date(2024, 1, d)
+    body = json.dumps({"observations": [{"date": f"2024-01-0{d}", "value": v} for d, v in ((1, "5"), (2, "6"), (3, "."))]})
+    wh.overwrite("payloads", spark.createDataFrame([(1, "r", at, "A", None, 200, 3, body), (2, "s", at, "A", None, 200, 3, body)], PAYLOADS))
+    done = dict(silver_load_tracker_id=1, run_id="r", pipeline_name="load_silver_from_bronze", status="SUCCESS")
+    wh.overwrite("load_tracker", spark.createDataFrame([tuple(done.get(c) for c in LOAD_TRACKER.fieldNames())], LOAD_TRACKER))
+    wh.overwrite("observations", spark.createDataFrame(
+        [("A", day(1), Decimal(5), False, "U", "r", at, 1), ("A", day(2), Decimal(1), False, "U", "q", at, 0)], OBSERVATIONS))
+    now = dt.datetime(2024, 2, 1)
+    got = silver.load_runs(wh, now, run_id="r", record=False).orderBy("observation_date").collect()
+    assert [tuple(r) for r in got] == [("A", day(2), Decimal(6), False, "U", "r", now, 1, "UPDATE"), ("A", day(3), None, True, "U", "r", now, 1, "INSERT")]
+    assert wh.read("load_tracker").count() == 1 and wh.read("observations").count() == 3
