@@ -10,19 +10,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import row_slices, text_bytes, word_hashes
+from tessera.llm.words import mix, row_slices, text_bytes, word_hashes
 from tessera.llm.workspace import Workspace
 
-#: Words at least this frequent are known one by one as neighbours of others, so there are at most a million.
+#: Every task gets the words and pairs that are at least this frequent, so there are at most a million and five
+#: million. A join looks up all others, which are no hot keys. The shares change the speed only.
 WORD_SHARE = 1e-6
-#: Pairs at least this frequent have a probability of their own, so there are at most five million.
 PAIR_SHARE = 2e-7
 #: Added to every word's count; one more word stands for all that were never seen.
 ADDED = 0.1
 #: Pairs seen more often than this keep their whole count.
 DISCOUNTED = 5
 
-_END, _RARE = 0, 1  # places of the end of a text, which also precedes its first word, and of rarer words
+_END = 0  # place of the end of a text, which also precedes its first word; frequent words follow
+_HASHED = np.int64(-1 << 63)  # marks the hashes of rarer words and their pairs, so that no place equals them
 _BITS = 21
 _TALLIED = 1 << 21
 
@@ -54,20 +55,40 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _tally(words.view(np.int64) for batch in batches for _, _, words, _ in _slices(batch))
 
 
-def _places(words: np.ndarray, at: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The places of all words, with the end of each text after its last."""
-    found = np.minimum(np.searchsorted(known, words.view(np.int64)), max(0, len(known) - 1))
-    own = np.where(known[found] == words.view(np.int64), found + 2, _RARE) if len(known) else np.full(len(words), _RARE)
+def _codes(words: np.ndarray, at: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The places of frequent words and the marked hashes of others, with the end of each text after its last."""
+    words = words.view(np.int64)
+    own = words | _HASHED
+    if len(known):
+        found = np.minimum(np.searchsorted(known, words), len(known) - 1)
+        own = np.where(known[found] == words, found + 1, own)
     return np.insert(own, at[1:], _END)
 
 
-def _pairs(places: np.ndarray) -> np.ndarray:
-    return np.append(_END, places[:-1]) << _BITS | places
+def _pairs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each word, and a key for both: their places, or a marked hash."""
+    first = np.append(_END, codes[:-1])
+    hashed = mix(first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + codes.view(np.uint64)).view(np.int64) | _HASHED
+    return first, np.where((first | codes) < 0, hashed, first << _BITS | codes)
 
 
 def _count_pairs(known: np.ndarray):
+    """Count pairs. Those of two frequent words have both in their key; the others name them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _tally(_pairs(_places(words, at, known)) for batch in batches for _, _, words, at in _slices(batch))
+        held = [np.zeros(0, np.int64)] * 4
+        for batch in batches:
+            for _, _, words, at in _slices(batch):
+                second = _codes(words, at, known)
+                first, key = _pairs(second)
+                key, where, times = np.unique(key, return_index=True, return_counts=True)
+                new = [key, np.where(key < 0, first[where], 0), np.where(key < 0, second[where], 0), times]
+                key, first, second, times = map(np.concatenate, zip(held, new))
+                key, where, back = np.unique(key, return_index=True, return_inverse=True)
+                held = [key, first[where], second[where], np.bincount(back, times, len(key)).astype(np.int64)]
+                if len(key) > _TALLIED:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, held)], ["key", "first", "second", "n"])
+                    held = [x[:0] for x in held]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, held)], ["key", "first", "second", "n"])
     return run
 
 
@@ -86,68 +107,67 @@ def discounts(times: dict[int, int]) -> np.ndarray:
 
 
 @dataclass
-class BackoffModel:
-    """Log10 probabilities by place; rarer words share one place and are told apart by their own counts."""
-
-    known: np.ndarray  # sorted hashes of frequent words
-    base: np.ndarray  # by place, without regard to the word before
-    pairs: np.ndarray  # sorted pairs with a probability of their own
-    pair_scores: np.ndarray
-    backoff: np.ndarray  # by place of the word before
-    all_counts: float  # of all words, with what is added
-    rare_counts: float  # of the rarer words alone
-
-    def scores(self, places: np.ndarray) -> np.ndarray:
-        """Of each word after the one before: its pair's own, or else the backoff to its base."""
-        pairs = _pairs(places)
-        at = np.minimum(np.searchsorted(self.pairs, pairs), max(0, len(self.pairs) - 1))
-        backed = self.backoff[pairs >> _BITS] + self.base[places]
-        return np.where(self.pairs[at] == pairs, self.pair_scores[at], backed) if len(self.pairs) else backed
-
-
-def build_model(known: np.ndarray, counts: np.ndarray, texts: int, total: int, distinct: int,
-                pairs: np.ndarray, pair_counts: np.ndarray, before: np.ndarray, factors: np.ndarray) -> BackoffModel:
-    """Put the model together so that the probabilities after any word add up to one.
-
-    ``counts`` belong to the frequent words ``known``, ``texts`` to the end,
-    ``total`` and ``distinct`` to all words and the end; ``before`` counts the
-    words that follow each place.
-    """
-    whole = total + ADDED * (distinct + 1)
-    single = np.concatenate([[texts + ADDED if texts else 0.0], [0.0], counts + ADDED])
-    rare = whole - single.sum()
-    single[_RARE] = rare
-    if not texts:
-        single[_END] = ADDED / 2  # nothing was learned: the end and any other word are alike
-        single[_RARE] = rare = whole - single[_END]
-    share = single / whole
-    first, second = pairs >> _BITS, pairs & ((1 << _BITS) - 1)
-    seen = factors[np.where(pair_counts > DISCOUNTED, 0, pair_counts)] * pair_counts / np.maximum(before[first], 1)
-    taken = np.bincount(first, seen, len(single))
-    left = 1 - np.bincount(first, share[second], len(single))
-    closed = left < 1e-9  # every word has followed: there is nothing to back off to
-    seen = np.where(closed[first], seen / np.where(taken > 0, taken, 1)[first], seen)
-    backoff = np.where(closed, 1.0, np.maximum(1 - taken, 1e-12) / np.where(closed, 1, left))
-    return BackoffModel(known, np.log10(share), pairs, np.log10(seen), np.log10(backoff), whole, rare)
-
-
-def _score(model: BackoffModel):
+class Frequent:
+    """What every task knows: frequent words by place, and frequent pairs of them."""
+
+    known: np.ndarray  # sorted hashes
+    base: np.ndarray  # log10 probability by place, without regard to the word before
+    backoff: np.ndarray  # log10 weight by place of the word before
+    pairs: np.ndarray  # sorted keys
+    gains: np.ndarray  # log10 probability of each pair over that by backoff
+    unseen: float  # log10 probability of a word that was never seen
+
+    def sums(self, codes: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Sums for each text as if all else was unseen, and which words and pairs are still to be looked up."""
+        place, rare = np.maximum(codes, 0), codes < 0
+        base = np.where(rare, self.unseen, self.base[place])
+        _, keys = _pairs(codes)
+        gain, looked_up = np.zeros(len(keys)), np.zeros(len(keys), bool)
+        if len(self.pairs):
+            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+            looked_up = self.pairs[at] == keys
+            gain = np.where(looked_up, self.gains[at], 0.0)
+        model = base + np.where(rare, 0.0, self.backoff[place]) + gain
+        wanted = np.stack([codes, keys], axis=1), np.stack([rare, ~looked_up], axis=1)
+        return [np.add.reduceat(x, starts) for x in ((~rare).astype(np.int64), base, model)], *wanted
+
+
+def _score(model: Frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, words, at in _slices(batch):
-                places = _places(words, at, model.known)
                 starts = at[:-1] + np.arange(hi - lo)
-                rare = places == _RARE
-                sums = [np.add.reduceat(x, starts) for x in
-                        (np.ones(len(places), np.int64), rare.astype(np.int64), np.where(rare, 0.0, model.base[places]), model.scores(places))]
-                others = words[rare[np.arange(len(words)) + np.repeat(np.arange(hi - lo), np.diff(at))]].view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sums[1])).astype(np.int32)), pa.array(others))
+                sums, keys, wanted = model.sums(_codes(words, at, model.known), starts)
+                ends = np.append(0, np.cumsum(np.add.reduceat(wanted.sum(axis=1), starts)))
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys[wanted]))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(lo, hi - lo).columns[:-1], *map(pa.array, sums), lists],
-                    [*batch.schema.names[:-1], "n_tokens", "n_rare", "base", "model", "rare"])
+                    [*batch.slice(lo, hi - lo).columns[:-1], pa.array(np.diff(at) + 1), *map(pa.array, sums), lists],
+                    [*batch.schema.names[:-1], "n_tokens", "n_known", "base", "model", "wanted"])
     return run
 
 
+def _look_up(pairs: DataFrame, of_first, of_second, rare: DataFrame, rare_first: Column | None, rare_second: Column) -> DataFrame:
+    """Name the first word of every pair, and add a value of each of its words.
+
+    Those of frequent words are broadcast arrays by place, those of the others
+    columns of ``rare``. Without ``rare_first`` only second words are looked up.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, first, second = (batch[c].to_numpy() for c in ("key", "first", "second"))
+            first, second = np.where(key < 0, first, key >> _BITS), np.where(key < 0, second, key & ((1 << _BITS) - 1))
+            values = [pa.array(sent.value[np.maximum(x, 0)].astype(float), mask=x < 0) for sent, x in ((of_first, first), (of_second, second))]
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(first), pa.array(second), batch["n"], *values],
+                                             ["key", "first", "second", "n", "of_first", "of_second"])
+
+    full = pairs.mapInArrow(run, "key long, first long, second long, n long, of_first double, of_second double")
+    for word, value in (("first", rare_first), ("second", rare_second)):
+        if value is not None:
+            others = full.filter(F.col(word) < 0).drop(f"of_{word}").join(rare.select(F.col("word").alias(word), value.alias(f"of_{word}")), word)
+            full = full.filter(F.col(word) >= 0).unionByName(others)
+    return full
+
+
 def score_texts(docs: DataFrame, training: Column, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text with a model of the rows that ``training`` selects.
 
@@ -158,11 +178,10 @@ def score_texts(docs: DataFrame, training: Column, *, id_column: str = "doc_id",
 
     A word's probability comes from its pair with the word before, discounted by
     Good-Turing, or else from its own count times the backoff weight of the word
-    before. Words and pairs must have a share of the corpus to be held apart in
-    this; the shares bound the tables that every task gets, whatever the size of
-    the corpus. All rarer words act as one in pairs, and each then has its part
-    by its own count, which a join brings in. So every word counts, and the
-    probabilities after any word add up to one.
+    before. All words and pairs count, however rare, and the probabilities after
+    any word add up to one. Their tables are partitioned and joined with what
+    occurs in the texts; only frequent entries are also sent to every task, which
+    spares them the join.
 
     Null and empty texts consist of their end. Repeated rows count and score each
     for itself. With no training rows all words are alike.
@@ -174,34 +193,58 @@ def score_texts(docs: DataFrame, training: Column, *, id_column: str = "doc_id",
     texts = learned.count()
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     total, distinct = size["n"] + texts, size["v"] + (texts > 0)
-    frequent = words.filter(F.col("n") >= WORD_SHARE * total)
-    table = frequent.orderBy("key").toArrow()
-    known, counts = table["key"].to_numpy(), table["n"].to_numpy()
+    whole = total + ADDED * (distinct + 1)
+    table = words.filter(F.col("n") >= WORD_SHARE * total).orderBy("key").toArrow()
+    known, counts = table["key"].to_numpy(), np.append(texts, table["n"].to_numpy())
+    rare = words.filter(F.col("n") < WORD_SHARE * total).select(F.col("key").bitwiseOR(F.lit(int(_HASHED))).alias("word"), "n")
 
-    pairs = work.save(learned.mapInArrow(_count_pairs(known), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    pairs = work.save(learned.mapInArrow(_count_pairs(known), "key long, first long, second long, n long").groupBy("key").agg(
+        F.any_value("first").alias("first"), F.any_value("second").alias("second"), F.sum("n").alias("n")))
     times = {r["n"]: r["count"] for r in pairs.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
-    first = pairs.groupBy(F.shiftright("key", _BITS).alias("first")).agg(F.sum("n").alias("n")).toArrow()
-    before = np.zeros(len(known) + 2)
-    before[first["first"].to_numpy()] = first["n"].to_numpy()
-    kept = pairs.filter(F.col("n") >= PAIR_SHARE * total).orderBy("key").toArrow()
-    model = build_model(known, counts, texts, total, distinct, kept["key"].to_numpy(), kept["n"].to_numpy(), before, discounts(times))
+    factors = F.array(*map(F.lit, discounts(times).tolist()))
+    kept = F.col("n") * F.get(factors, F.when(F.col("n") > DISCOUNTED, 0).otherwise(F.col("n")).cast("int"))
+
+    # A word is followed as often as it occurs.
+    context = docs.sparkSession.sparkContext
+    by_place = context.broadcast(counts)
+    after = work.save(_look_up(pairs, by_place, by_place, rare, None, F.col("n").cast("double")).groupBy("first").agg(
+        F.sum(kept).alias("kept"), F.sum(F.col("of_second") + ADDED).alias("followed")))
+    left = F.greatest(1 - F.col("followed") / whole, F.lit(ADDED / whole))  # words never seen have not followed
+    backoff = F.log10(F.greatest(1 - F.col("kept") / F.col("n"), F.lit(1e-12)) / left)
+    rare = work.save(rare.join(after, F.col("word") == F.col("first")).select("word", "n", backoff.alias("backoff")))
+    table = after.filter("first >= 0").select("first", "kept", left.alias("left")).toArrow()
+    at, taken = table["first"].to_numpy(), table["kept"].to_numpy()
+    backoffs = np.zeros(len(counts))
+    backoffs[at] = np.log10(np.maximum(1 - taken / counts[at], 1e-12) / table["left"].to_numpy())
+
+    base = np.log10((counts + ADDED) / whole)
+    costs = context.broadcast(np.log10(np.maximum(counts, 1)) + backoffs), context.broadcast(base)
+    rare_base = F.log10((F.col("n") + ADDED) / whole)
+
+    def gains(some: DataFrame) -> DataFrame:
+        return _look_up(some, *costs, rare, F.log10("n") + F.col("backoff"), rare_base).select(
+            "key", (F.log10(kept) - F.col("of_first") - F.col("of_second")).alias("gain"))
+
+    often = (F.col("key") >= 0) & (F.col("n") >= PAIR_SHARE * total)
+    table = gains(pairs.filter(often)).orderBy("key").toArrow()
+    unseen = float(np.log10(ADDED / whole))
+    sent = context.broadcast(Frequent(known, base, backoffs, table["key"].to_numpy(), table["gain"].to_numpy(), unseen))
 
     rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _score(sent.value)(batches)
 
     parts = work.save(rows.mapInArrow(
-        run, f"id {kind}, row long, n_tokens long, n_rare long, base double, model double, rare array<long>"))
-    # Words this rare are no hot keys.
-    rare = (parts.select("row", F.explode("rare").alias("key")).join(words.filter(F.col("n") < WORD_SHARE * total), "key", "left")
-            .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("own"), F.count("n").alias("seen")))
-    own, seen = F.coalesce("own", F.lit(0.0)), F.coalesce("seen", F.lit(0))
+        run, f"id {kind}, row long, n_tokens long, n_known long, base double, model double, wanted array<long>"))
+    more = rare_base - unseen
+    values = rare.select(F.col("word").alias("key"), F.lit(1).alias("seen"), more.alias("more"), (more + F.col("backoff")).alias("gain")).unionByName(
+        gains(pairs.filter(~often)).select("key", F.lit(0).alias("seen"), F.lit(0.0).alias("more"), "gain"))
+    found = (parts.select("row", F.explode("wanted").alias("key")).join(values, "key")
+             .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("seen", "more", "gain"))))
     ends = 0 if texts else 1  # without training not even the end is known
-    return parts.join(rare, "row", "left").select(
-        F.col("id").alias(id_column), "n_tokens", (F.col("n_tokens") - F.col("n_rare") + seen - ends).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + own - F.col("n_rare") * float(np.log10(model.all_counts))).alias("base_score"),
-        (F.col("model") + own - F.col("n_rare") * float(np.log10(model.rare_counts))).alias("score"))
+    seen, more, gain = (F.coalesce(c, F.lit(0)) for c in ("seen", "more", "gain"))
+    return parts.join(found, "row", "left").select(
+        F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + seen - ends).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"), (F.col("model") + gain).alias("score"))
