@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,8 @@ def near_duplicate_vectors(table: DataFrame, *, id_column: str = "vec_id", vecto
 
     Equal vectors are joined as one and counted as many. The rest are sorted by
     their cells in a grid on the leading principal axes, whose cells are as wide
-    as the greatest distance of two linked unit vectors, and cut into blocks.
+    as the greatest distance of two linked unit vectors, and cut into blocks of
+    limited size, however close the vectors are.
     Only blocks whose bounding boxes come that close are compared, in double
     precision. The axes come from ``sample`` vectors; they change the speed only.
 
@@ -139,6 +141,12 @@ def near_duplicate_vectors(table: DataFrame, *, id_column: str = "vec_id", vecto
     if bounds:
         block = F.size(F.filter(F.lit(bounds), lambda cut: cut < F.col("grid")))
     blocked = placed.withColumn("block", block)
+    # Close vectors can share a grid value; where too many do, a hash deals them to several blocks.
+    held = {r["block"]: r["count"] for r in blocked.groupBy("block").count().collect()}
+    parts = [max(1, round(held.get(b, 0) / BLOCK)) for b in range(len(bounds) + 1)]
+    starts = [sum_ - n for sum_, n in zip(accumulate(parts), parts)]
+    part = F.pmod(F.xxhash64("id"), F.get(F.lit(parts), F.col("block"))).cast("int")
+    blocked = blocked.withColumn("block", F.get(F.lit(starts), F.col("block")) + part)
 
     n_axes = axes.shape[1]
     boxes = blocked.groupBy("block").agg(
