@@ -18,6 +18,8 @@ _BLOCKS = frozenset(
     "td tfoot th thead tr ul".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("head iframe noscript script style svg template textarea title".split())
+#: What can stand in a head. Anything else ends it, since its end tag is optional.
+_IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 _NAME = re.compile(r"[a-z]+")
 #: Marks the elements of a labelled page: 1 for main text, 0 for the rest.
 LABEL = "data-main"
@@ -47,6 +49,8 @@ class _Blocks(HTMLParser):
         self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self._open[-1][0] == "head" and tag not in _IN_HEAD:
+            self._close("head")
         if tag in _BLOCKS:
             self._flush()
             if any(o[0] == "p" for o in self._open[-8:]):
@@ -80,6 +84,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self._open[-1][0] == "head" and not data.isspace():
+            self._close("head")
         if not self._open[-1][3]:
             self._parts.append(data)
             if self._links:
