@@ -107,21 +107,16 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, *, width: int = 24, epochs:
     return model
 
 
-def _bags(most: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bags = []
-            for x, first in encode_passages(batch["text"]):
-                for a, b in zip(first[:-1], first[1:]):
-                    bags.append(x[np.unique(np.linspace(a, b - 1, min(most, b - a)).astype(int))].astype("<f4").tobytes())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], pa.array(bags, pa.binary())], ["id", "label", "bag"])
-    return run
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bags = [x[a:b].astype("<f4").tobytes() for x, first in encode_passages(batch["text"]) for a, b in zip(first[:-1], first[1:])]
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], pa.array(bags, pa.binary())], ["id", "label", "bag"])
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                  label_column: str = "quality", documents: int = 4000, passages: int = 32) -> PassageModel:
+                  label_column: str = "quality", documents: int = 4000) -> PassageModel:
     """Fit the classifier to at most ``documents`` labelled documents, chosen by the hash of
-    their id, and at most ``passages`` evenly spaced passages of each.
+    their id, and all passages of each.
 
     Labels other than 0 and 1, and labels without a document, are ignored.
     Without any labels every score is 0.5 or near it.
@@ -131,7 +126,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_i
     rows = (docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
             .join(F.broadcast(chosen), "id").select("id", "label", "text"))
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(_bags(passages), f"id {kind}, label int, bag binary").collect()
+    found = rows.mapInArrow(_bags, f"id {kind}, label int, bag binary").collect()
     found.sort(key=lambda r: (str(r["id"]), r["label"], bytes(r["bag"])))
     return fit([np.frombuffer(r["bag"], "<f4").reshape(-1, FEATURES) for r in found],
                np.array([r["label"] for r in found], float))
