@@ -10,8 +10,6 @@ from tessera.llm.workspace import Workspace
 
 #: Shares of its hash range into which each source is divided.
 BINS = 4096
-#: Shares after the one that reaches the target whose documents may fill what is left of it.
-EDGE = 9
 
 
 def word_count(text: Column) -> Column:
@@ -55,11 +53,12 @@ def mix_sources(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     Returns ``row`` (all columns of ``docs`` as a struct), ``size`` (words),
     ``source_size``, ``target`` (of the source, see :func:`fill_targets`) and
     ``copies``. A source whose target is 1.4 times its size is taken once whole,
-    and then 0.4 of it once more: its documents with the lowest seeded hashes up
-    to the target, and the next few that still fit below it.
+    and then 0.4 of it once more: its documents in the order of their seeded
+    hashes, each if it still fits below the target. So none that is left out
+    would fit.
 
     A null source is a source of its own. Texts without words have size 0 and
-    come along with the whole repetitions. Repeated rows count each for itself;
+    fit into any part. Repeated rows count each for itself;
     reruns choose the same rows.
     """
     work = Workspace(docs.sparkSession, "mixing")
@@ -67,38 +66,58 @@ def mix_sources(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
         F.struct("*").alias("row"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"),
         F.xxhash64(F.col(id_column), F.lit(seed)).alias("hash"))
     rows = rows.withColumn("bin", F.shiftrightunsigned("hash", 52).cast("int"))
-    bins = work.save(rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size")))
-    targets = fill_targets(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")),
-                           share=share, epochs=epochs, weights=weights)
-    targets = (targets.withColumn("whole", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)))
-               .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))
-    running = Window.partitionBy("source").orderBy("bin")
-    same = F.col("x.source").eqNullSafe(F.col("y.source"))
-    beyond = F.col("upto") > F.col("rest")
-    edge = (bins.withColumn("upto", F.sum("bin_size").over(running)).alias("x").join(targets.alias("y"), same)
-            .select("x.source", "bin", beyond.alias("beyond"), F.when(~beyond, F.col("upto")).alias("upto"))
-            .withColumn("turn", F.sum(F.col("beyond").cast("int")).over(running))
-            .groupBy("source").agg(F.min(F.when(F.col("beyond"), F.col("bin"))).alias("first_bin"),
-                                   F.max(F.when(F.col("turn") <= EDGE, F.col("bin"))).alias("last_bin"),
-                                   F.max("upto").alias("taken")))
-    plan = work.save(targets.alias("x").join(edge.alias("y"), same).select(
-        F.col("x.source").alias("of"), "source_size", "target", "whole", F.coalesce("first_bin", F.lit(BINS)).alias("first_bin"),
-        "last_bin", (F.col("rest") - F.coalesce("taken", F.lit(0))).alias("rest")))
-
-    planned = rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
-    at_edge = F.col("bin").between(F.col("first_bin"), F.col("last_bin"))
-    clear = planned.filter(~at_edge).withColumn("again", (F.col("bin") < F.col("first_bin")).cast("int"))
-    # Only the bins at the edge of the target need an order of their documents.
-    source = Window.partitionBy("source")
-    order = source.orderBy("hash", "size", F.xxhash64("row")).rowsBetween(Window.unboundedPreceding, 0)
-    near = (planned.filter(at_edge).withColumn("upto", F.sum("size").over(order))
-            .withColumn("first", F.col("upto") <= F.col("rest"))
-            .withColumn("rest", F.col("rest") - F.coalesce(F.max(F.when(F.col("first"), F.col("upto"))).over(source), F.lit(0)))
-            .withColumn("fits", ~F.col("first") & (F.col("size") <= F.col("rest")))
-            .withColumn("upto", F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(order))
-            .withColumn("again", (F.col("first") | F.col("fits") & (F.col("upto") <= F.col("rest"))).cast("int")))
-    return clear.unionByName(near.select(clear.columns)).select(
-        "row", "size", "source_size", "target", (F.col("whole") + F.col("again")).alias("copies"))
+    items = work.save(rows.select("source", "bin", "hash", "size", F.xxhash64("row").alias("tie")))
+    targets = fill_targets(items.groupBy("source").agg(F.sum("size").alias("source_size")), share=share, epochs=epochs, weights=weights)
+    whole = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
+    targets = work.save(targets.withColumn("whole", whole).withColumn("room", F.col("target") - F.col("whole") * F.col("source_size")))
+    kind = rows.schema["source"].dataType.simpleString()
+    plan = docs.sparkSession.createDataFrame(
+        _fill_rooms(items, {r["source"]: r["room"] for r in targets.collect()}, kind),
+        f"of {kind}, start int, end int, room double, chosen array<boolean>")
+
+    same = F.col("source").eqNullSafe(F.col("of"))
+    planned = (rows.join(F.broadcast(plan), same & (F.col("bin") >= F.col("start")) & (F.col("bin") < F.col("end"))).drop("of")
+               .join(F.broadcast(targets.drop("room").withColumnRenamed("source", "of")), same))
+    clear = planned.filter("chosen is null").withColumn("again", F.col("size") <= F.col("room"))
+    turn = F.row_number().over(Window.partitionBy("source", "bin").orderBy("hash", "size", F.xxhash64("row")))
+    edge = planned.filter("chosen is not null").withColumn("turn", turn - 1).withColumn("again", F.get("chosen", F.col("turn"))).drop("turn")
+    # Texts without words fit even where nothing is left to fill, but are not repeated more often than the rest.
+    most = F.ceil(F.col("target") / F.nullif("source_size", F.lit(0)))
+    return clear.unionByName(edge).select(
+        "row", "size", "source_size", "target", F.least(F.col("whole") + F.col("again").cast("int"), most).alias("copies"))
+
+
+def _fill_rooms(items: DataFrame, rooms: dict, kind: str) -> list[tuple]:
+    """Choose documents in the order of their hashes, each if it fits into what is left of its source's room.
+
+    Returns ranges of bins: source, start, end, room, chosen. All documents no
+    larger than the room are chosen, or in a single bin those that ``chosen``
+    marks in order. Each round goes on to the bin where the room runs out, and
+    looks at the documents one by one only there.
+    """
+    plan, at = [], {source: (0, room) for source, room in rooms.items()}
+    same = F.col("source").eqNullSafe(F.col("of"))
+    while at:
+        state = items.sparkSession.createDataFrame([(s, *x) for s, x in at.items()], f"of {kind}, start int, room double")
+        sums = (items.join(F.broadcast(state), same).filter("bin >= start and size <= room")
+                .groupBy("source", "bin", "room").agg(F.sum("size").alias("size")))
+        upto = F.sum("size").over(Window.partitionBy("source").orderBy("bin"))
+        edges = (sums.withColumn("upto", upto).filter("upto > room").groupBy("source")
+                 .agg(F.min(F.struct("bin", (F.col("upto") - F.col("size")).alias("before"))).alias("edge")).collect())
+        edges = {r["source"]: r["edge"] for r in edges}
+        plan += [(s, start, edges[s]["bin"] if s in edges else BINS, room, None) for s, (start, room) in at.items()]
+        at = {s: (e["bin"] + 1, at[s][1] - e["before"]) for s, e in edges.items()}
+        if not at:
+            break
+        state = items.sparkSession.createDataFrame([(s, e["bin"]) for s, e in edges.items()], f"of {kind}, edge int")
+        chosen = {s: [] for s in at}
+        for r in items.join(F.broadcast(state), same & (F.col("bin") == F.col("edge"))).orderBy("hash", "size", "tie").select("source", "size").collect():
+            after, room = at[r["source"]]
+            fits = r["size"] <= room
+            chosen[r["source"]].append(fits)
+            at[r["source"]] = after, room - r["size"] * fits
+        plan += [(s, after - 1, after, None, chosen[s]) for s, (after, _) in at.items()]
+    return plan
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
