@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.alignment import align_tokens, read_model
+from tessera.llm.divergence import source_divergence
 from tessera.llm.language_model import score_texts
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_text import near_duplicate_texts
@@ -13,12 +15,15 @@ from tessera.llm.packing import pack_documents
 from tessera.llm.page_samples import labelled_pages
 from tessera.llm.page_text import main_texts, train_blocks
 from tessera.llm.quality import score_quality, train_quality
+from tessera.llm.repeated_lines import drop_repeated_lines
 from tessera.llm.secret_scan import FORMS, find_secrets, listed, sample_strings, train_ratios
 from tessera.llm.token_counts import section_token_counts
 from tessera.llm.tokens import read_definition
 from tessera.llm.vector_search import top_matches
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,3 +94,22 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """Extract the main text of every page."""
     return main_texts(_read(spark, root, "pages"), train_blocks(labelled_pages()))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the sources of each language by their words, and list the ten words that set each apart most."""
+    return source_divergence(_read(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Align two tokenizers on every document; of the groups only a digest is kept."""
+    found = align_tokens(_read(spark, root, "documents"), read_definition(BYTE_TOKENIZER), read_model(PIECE_TOKENIZER),
+                         groups=lambda text: F.when(text == "", "").otherwise(F.sha2(text, 256)))
+    names = {"n_first": "n_a", "n_second": "n_b", "groups": "groups_sha256"}
+    return found.withColumnsRenamed(names)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drop lines that three or more documents share from all but the last of these, with a digest of what stays."""
+    left = drop_repeated_lines(_read(spark, root, "documents"), min_chars=20, min_documents=3)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -18,6 +18,11 @@ _CODES = frozenset(_BYTES.values())
 _PROBES = ("the", "Straße,", "ÉTÉ...", "x|", "Niño", "straightforwardly!!")
 
 
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    return {c: b for b, c in _BYTES.items()}
+
+
 def read_definition(name: str, folder: str | None = None) -> str:
     """The text of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names.
 
