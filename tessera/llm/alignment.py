@@ -9,15 +9,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tessera.llm.bitmaps import PLACES, pack, unpack
+from tessera.llm.bitmaps import pack, unpack
 from tessera.llm.lookup import look_up
 from tessera.llm.tokens import byte_values
+from tessera.llm.words import row_slices
 from tessera.llm.workspace import Workspace
 
 #: Texts, and runs of text that start with a blank, in one block of the index.
@@ -92,7 +94,7 @@ class RunAligner:
             return
         a, a_ends, b, b_ends = found
         ends = np.cumsum([len(r.encode()) for r in runs])
-        both = np.intersect1d(a_ends, b_ends)
+        both = np.intersect1d(a_ends, b_ends, assume_unique=True)
         lowest = np.searchsorted(b_ends, np.append(0, a_ends[:-1]), "right")
         times = np.searchsorted(b_ends, a_ends, "left") - lowest + 1
         first = np.cumsum(times) - times
@@ -103,35 +105,42 @@ class RunAligner:
         self._sizes.append(np.diff(np.hstack([upto, links]), axis=0, prepend=0))
         a_at, b_at = (np.searchsorted(x, both, "right").tolist() for x in (a_ends, b_ends))
         a, b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups = [",".join(a[i:k]) + "|" + ",".join(b[j:m]) for i, k, j, m in zip([0, *a_at], a_at, [0, *b_at], b_at)]
+        groups = [a[i] + "|" + b[j] if k - i == m - j == 1 else ",".join(a[i:k]) + "|" + ",".join(b[j:m])
+                  for i, k, j, m in zip([0, *a_at], a_at, [0, *b_at], b_at)]
         places = upto[:, 2].tolist()
         self.groups += [";".join(groups[i:k]) for i, k in zip([0, *places], places)]
 
-    def runs(self, text: str) -> list[int]:
-        """The numbers of a text's runs; their entries are in ``groups`` and :meth:`tables`."""
-        text = " " + text
-        if self.whole or "\0" in text:
-            runs = [text] if self.whole else _BREAK.split(text)
-        else:
-            runs = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
-        keys = runs
-        found = list(map(self._known.get, keys))
-        if None in found or _OTHERWISE in found:
-            if any(r[-1].isspace() for r in set(runs)):
-                self._known.update((r, _OTHERWISE) for r in set(runs) if r[-1].isspace())
-                runs = runs if self.whole else _BREAK.split(text)
-                keys = [*runs[:-1], (runs[-1],)]
-            new = [k for k in dict.fromkeys(keys) if k not in self._known]
-            ordinary = [k for k in new if isinstance(k, str)]
-            sizes = np.cumsum([len(k) for k in ordinary])
-            cuts = np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, _BATCH), "left").tolist()
-            for i, k in zip(cuts, [*cuts[1:], len(ordinary)]):
-                if i < k:
-                    self._learn(ordinary[i:k], ordinary[i:k])
-            for k in new:
-                if isinstance(k, tuple):
-                    self._learn([k[0]], [k])
-            found = list(map(self._known.get, keys))
+    def _learn_all(self, keys: list) -> None:
+        """Encode runs in batches; those that end in white space, given in a tuple, one by one."""
+        ordinary = [k for k in keys if isinstance(k, str)]
+        for k in keys:
+            if isinstance(k, tuple):
+                self._learn([k[0]], [k])
+        at, size = 0, 0
+        for i, k in enumerate(ordinary):
+            size += len(k)
+            if size >= _BATCH or i + 1 == len(ordinary):
+                self._learn(ordinary[at:i + 1], ordinary[at:i + 1])
+                at, size = i + 1, 0
+
+    def runs(self, texts: list[str]) -> list[list[int]]:
+        """The numbers of each text's runs; their entries are in ``groups`` and :meth:`tables`."""
+        # Texts are first cut before every blank and line feed, which is right unless white space precedes one.
+        keys = [[" " + t] if self.whole or "\0" in t else (" " + t).replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
+                for t in texts]
+        new = set().union(*keys).difference(self._known)
+        spaced = {k for k in new if k[-1].isspace() or "\0" in k}
+        self._known.update(dict.fromkeys(spaced, _OTHERWISE))
+        self._learn_all(list(new - spaced))
+        found = [list(map(self._known.get, k)) for k in keys]
+        for i, text in enumerate(texts):
+            if _OTHERWISE in found[i]:
+                runs = [" " + text] if self.whole else _BREAK.split(" " + text)
+                if runs[-1][-1].isspace() or "\0" in runs[-1]:
+                    runs[-1] = runs[-1],
+                rest = [(k,) if self._known.get(k) == _OTHERWISE else k for k in runs]
+                self._learn_all([k for k in dict.fromkeys(rest) if k not in self._known])
+                found[i] = list(map(self._known.get, rest))
         return found
 
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +168,7 @@ def _index(runs: list[np.ndarray], sizes: np.ndarray, links: np.ndarray) -> Iter
     place = np.arange(n.sum()) + np.repeat((np.cumsum(sizes[:, 3]) - sizes[:, 3])[run] - ends + n, n)
     pairs, pair = np.unique(links[place], return_inverse=True)
     key = pair * len(runs) + np.repeat(text, n)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     key = key[order]
     first = np.flatnonzero(np.diff(key, prepend=-1))
     more = np.add.reduceat(np.repeat(times, n)[order], first) - 1 if len(first) else np.zeros(0, np.int64)
@@ -194,16 +203,17 @@ def _encode(definition: str, model: bytes, kind: pa.DataType, room: int = 1 << 2
 
         ids, runs, groups, held = [], [], [], 0
         for batch in batches:
-            for i, text in enumerate(batch["text"].to_pylist()):
-                found = aligner.runs(text) if text else []
-                parts = [aligner.groups[r] for r in found]
-                if None in parts:
-                    found, parts = [], []
-                ids.append(batch["id"].slice(i, 1))
-                runs.append(np.array(found, np.int64))
-                groups.append(";".join(parts))
-                held += len(found)
-                if len(runs) == BLOCK_TEXTS or held > BLOCK_RUNS or aligner.used > room:
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy() + 256  # at most 4096 texts at once
+            for lo, hi in row_slices(np.append(0, np.cumsum(sizes, dtype=np.int64)), 1 << 20):
+                texts = batch["text"].slice(lo, hi - lo).to_pylist()
+                for text, found in zip(texts, aligner.runs([t or "" for t in texts])):
+                    parts = [aligner.groups[r] for r in found] if text else [None]
+                    whole = None not in parts
+                    runs.append(np.array(found if whole else [], np.int64))
+                    groups.append(";".join(parts) if whole else "")
+                    held += len(found)
+                ids.append(batch["id"].slice(lo, hi - lo))
+                if len(runs) >= BLOCK_TEXTS or held > BLOCK_RUNS or aligner.used > room:
                     yield from block(ids, runs, groups)
                     blocks += 1
                     ids, runs, groups, held = [], [], [], 0

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.lookup import look_up
 from tessera.llm.workspace import Workspace
 
 #: Terms of a language in one slice, on average.
@@ -124,20 +125,19 @@ def source_divergence(docs: DataFrame, *, text_column: str = "text", lang_column
     work = Workspace(docs.sparkSession, "divergence")
     columns = {"lang": lang_column, "source": source_column, "text": text_column}
     rows = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for name, c in columns.items()))
-    counts = work.save(rows.mapInArrow(_tally, "lang string, source string, term string, n long, texts long")
-                       .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")))
-    kept = counts.filter("term <> ''").groupBy("lang", "term").agg(
-        F.sum("n").alias("lang_n"), F.sum("texts").alias("texts")).filter(F.col("texts") >= min_documents).drop("texts")
-    kept = work.save(kept)
+    counts = work.save(rows.mapInArrow(_tally, "lang string, source string, term string, n long, texts long"))
+    kept = work.save(counts.filter("term <> ''").groupBy("lang", "term").agg(
+        F.sum("n").alias("lang_n"), F.sum("texts").alias("texts"), F.count("*").alias("times"))
+        .filter(F.col("texts") >= min_documents).drop("texts"))
     langs = kept.groupBy("lang").agg(F.count("*").alias("kept_terms"), F.sum("lang_n").alias("lang_total"))
     slices = (langs.agg(F.max("kept_terms")).first()[0] or 0) // SLICE + 1
 
     # Ids are places within a slice, which is small whatever the number of terms.
     in_slice = Window.partitionBy("lang", "slice").orderBy("term")
-    terms = kept.withColumn("slice", F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int")).withColumn("id", F.row_number().over(in_slice))
-    used = counts.filter("n > 0").join(terms, ["lang", "term"]).select("lang", "source", "term", "slice", "id", "n", "lang_n")
-    used = work.save(used)
-    groups = (counts.filter("term = ''").select("lang", "source").join(langs, "lang", "left")
+    terms = work.save(kept.withColumn("slice", F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int")).withColumn("id", F.row_number().over(in_slice)))
+    used = work.save(look_up(counts.select("lang", "source", "term", "n"), terms, ["lang", "term"], "times")
+                     .groupBy("lang", "source", "term", "slice", "id", "lang_n").agg(F.sum("n").alias("n")))
+    groups = (counts.filter("term = ''").select("lang", "source").distinct().join(langs, "lang", "left")
               .join(used.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
               .na.fill(0, ["kept_terms", "lang_total", "total"])
               .withColumn("block", F.floor((F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1) / BLOCK).cast("int"))
