@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tessera.llm.bitmaps import pack, unpack
@@ -25,7 +26,9 @@ from tessera.llm.workspace import Workspace
 #: Texts, and runs of text that start with a blank, in one block of the index.
 BLOCK_TEXTS, BLOCK_RUNS = 4096, 1 << 21
 #: Characters encoded in one go.
-_BATCH = 1 << 16
+_BATCH = 1 << 13
+#: The parts into which byte-level tokenizers cut a text before they merge bytes.
+_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BREAK = re.compile(r"(?<=\S)(?=[ \n])")
 _OTHERWISE = -1  # stands for a run that ends in white space, which only the end of a text may do
 
@@ -46,18 +49,22 @@ class RunAligner:
     """
 
     def __init__(self, definition: str, model: bytes):
-        self._first = Tokenizer.from_str(definition)
-        self._first.encode_special_tokens = True
+        self._slow = Tokenizer.from_str(definition)
+        self._slow.encode_special_tokens = True
+        parts = json.loads(definition)
+        merges = [m if isinstance(m, list) else m.split(" ") for m in parts["model"]["merges"]]
         self._second = SentencePieceProcessor(model_proto=model)
         values = byte_values()
-        vocabulary = self._first.get_vocab(with_added_tokens=False)
+        added = {t["id"] for t in parts["added_tokens"]}  # special tokens, whose names are ordinary text here
+        vocabulary = {t: i for t, i in parts["model"]["vocab"].items() if i not in added}
+        if [vocabulary[a + b] for a, b in merges] != sorted(set(vocabulary.values()))[len(vocabulary) - len(merges):]:
+            raise ValueError("the ids of the first tokenizer must follow its merges")
         self._first_bytes = {i: bytes(values[c] for c in token) for token, i in vocabulary.items()}
+        self._first = Encoding("first", pat_str=_PARTS, mergeable_ranks={b: i for i, b in self._first_bytes.items()}, special_tokens={})
         pieces = [self._second.id_to_piece(i) for i in range(self._second.vocab_size())]
         self._second_bytes = [bytes([int(p[3:-1], 16)]) if self._second.is_byte(i) else p.replace("▁", " ").encode()
                               for i, p in enumerate(pieces)]
-        cut = json.loads(definition)["pre_tokenizer"] or {}
-        self.whole = not (cut.get("type") == "ByteLevel" and cut.get("use_regex", True)) or any(
-            "▁" in p.lstrip("▁") or "\n" in p for p in pieces)
+        self.whole = any("▁" in p.lstrip("▁") or "\n" in p for p in pieces)
         self.forget()
 
     def forget(self) -> None:
@@ -68,7 +75,8 @@ class RunAligner:
 
     def _tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and ends in bytes by both tokenizers; None if the second changes the text."""
-        first = self._first.encode(text, add_special_tokens=False).ids
+        # The fast encoder fails on very long white space.
+        first = self._first.encode_ordinary(text) if len(text) < 4 * _BATCH else self._slow.encode(text, add_special_tokens=False).ids
         # The second puts a blank before every text. It stands for our own, or is a token by itself before a line feed.
         second = self._second.encode(text[1:]) if text[0] == " " else self._second.encode(text)[1:]
         parts = [self._second_bytes[i] for i in second]
@@ -239,7 +247,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, *, id_column: s
                  groups: Callable[[Column], Column] = lambda groups: groups) -> DataFrame:
     """Align the tokens that two tokenizers make of each text, and score the links by the whole corpus.
 
-    ``definition`` is a byte-level tokenizer in JSON, ``model`` a SentencePiece
+    ``definition`` is a byte-level tokenizer in JSON whose ids follow its merges, ``model`` a SentencePiece
     model; both encode the text after a blank. Two tokens are linked if they share
     bytes. The count of a pair of ids is the number of texts in which it is linked.
 
