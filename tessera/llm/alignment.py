@@ -24,7 +24,7 @@ from tessera.llm.words import row_slices
 from tessera.llm.workspace import Workspace
 
 #: Texts, and runs of text that start with a blank, in one block of the index.
-BLOCK_TEXTS, BLOCK_RUNS = 4096, 1 << 21
+BLOCK_TEXTS, BLOCK_RUNS = 4096, 1 << 19
 #: Characters encoded in one go.
 _BATCH = 1 << 13
 #: The parts into which byte-level tokenizers cut a text before they merge bytes.
@@ -187,7 +187,7 @@ def _index(runs: list[np.ndarray], sizes: np.ndarray, links: np.ndarray) -> Iter
         yield plane, pairs[which], counts, sets
 
 
-def _encode(definition: str, model: bytes, kind: pa.DataType, room: int = 1 << 27):
+def _encode(definition: str, model: bytes, kind: pa.DataType, room: int = 3 << 25):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = RunAligner(definition, model)
         part, blocks = TaskContext.get().partitionId() << 32, 0
