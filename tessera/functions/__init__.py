@@ -14,6 +14,7 @@ from tessera.functions.dates import (
     week_start_sunday,
 )
 from tessera.functions.values import (
+    STRICT_JSON,
     element_count,
     exact_mean,
     is_missing_marker,
@@ -30,7 +31,7 @@ from tessera.functions.text import (
 )
 
 __all__ = [
-    "count_key_leaks", "cut_error_text", "date_key", "element_count", "exact_mean",
+    "STRICT_JSON", "count_key_leaks", "cut_error_text", "date_key", "element_count", "exact_mean",
     "is_missing_marker", "is_valid_json", "observation_elements", "month_end", "month_index", "month_key",
     "month_name", "null_safe_differs", "parse_observation_body", "parse_value",
     "redact_api_key", "strict_date", "week_start_sunday",

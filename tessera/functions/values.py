@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.sources.schemas import OBSERVATION_BODY, RATE
 
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-              "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Options by which ``from_json`` takes strict JSON only.
+STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _c(col: Column | str) -> Column:
@@ -22,7 +23,7 @@ def parse_observation_body(body: Column | str) -> Column:
     over the body and skips every member but ``observations``, so a multi-MB
     payload is read once without building a document tree.
     """
-    return F.from_json(_c(body), OBSERVATION_BODY, _JSON_OPTS)
+    return F.from_json(_c(body), OBSERVATION_BODY, STRICT_JSON)
 
 
 def is_valid_json(parsed: Column, body: Column | str) -> Column:
@@ -35,7 +36,7 @@ def is_valid_json(parsed: Column, body: Column | str) -> Column:
     those rare rows. Text after the value would make it two values of an array.
     """
     body = _c(body)
-    member = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string, _corrupt_record string", _JSON_OPTS)
+    member = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string, _corrupt_record string", STRICT_JSON)
     accepted = F.coalesce(parsed["_corrupt_record"].isNull() & parsed.isNotNull(), F.lit(False)) \
         | F.coalesce(member["_corrupt_record"].isNull(), F.lit(False))
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1

@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import is_valid_json, observation_elements, parse_observation_body, redact_api_key, strict_date
+from tessera.functions import STRICT_JSON, is_valid_json, observation_elements, parse_observation_body, redact_api_key, strict_date
 from tessera.operators.sizing import broadcast_if_small
 from tessera.sources.schemas import METADATA_BODY
 
 META, OBS = "series", "series/observations"
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def _metadata_columns(meta_parsed):
 
 def _classified(responses: DataFrame) -> DataFrame:
     latest = latest_responses(responses)
-    meta_parsed = F.from_json(F.col("meta.body"), METADATA_BODY, _JSON_OPTS)
+    meta_parsed = F.from_json(F.col("meta.body"), METADATA_BODY, STRICT_JSON)
     obs_parsed = parse_observation_body(F.col("obs.body"))
     df = latest.select("series_id", "meta", "obs", meta_parsed.alias("_m"), obs_parsed.alias("_o"))
     meta_ok_status = F.coalesce(F.col("meta.http_status_code") == 200, F.lit(False))

@@ -5,7 +5,7 @@ winners per key by one aggregation, changes by one union-and-group with the
 stored table. Writes go to new generations of the warehouse tables, in the
 order observations, series dimension, tracker, run log, so a job stopped
 half-way leaves its runs pending and a rerun finds nothing left to change.
-Of the observations, a load reads and writes only the buckets it has keys for.
+Of the observations, a load reads and writes only the years and series it has keys for.
 """
 
 from __future__ import annotations
@@ -127,11 +127,10 @@ def load_runs(wh: Warehouse, load_ts=DEFAULT_LOAD_TS, pipeline_name: str = PIPEL
         return spark.createDataFrame([], silver_changes_schema(spark))
     attempts = start_attempts(wh, runs, pipeline_name, load_ts) if record else None
     try:
-        elements = wh.overwrite("_elements_in_load", silver.run_elements(payloads, runs))
+        elements = wh.overwrite("_elements_in_load", ingest.type_observations(silver.run_elements(payloads, runs), catalog))
         faults = wh.overwrite("_run_faults", silver.run_faults(elements))
-        good = silver.loadable_elements(elements, runs, faults)
-        staged = wh.overwrite("_silver_staged", ingest.type_observations(good, catalog))
-        buckets = wh.buckets_of("observations", staged)
+        staged = silver.loadable_elements(elements, runs, faults)
+        buckets = wh.buckets_of(staged)
         obs = wh.read("observations", buckets=buckets)
         changes = wh.overwrite("_silver_changes", silver.observation_changes(obs, silver.winners(staged, load_ts)))
         if not record:
@@ -153,12 +152,15 @@ def load_runs(wh: Warehouse, load_ts=DEFAULT_LOAD_TS, pipeline_name: str = PIPEL
     return changes
 
 
-def run_outcomes(obs: DataFrame, runs: DataFrame, staged: DataFrame, faults: DataFrame) -> DataFrame:
-    """Per run: whether it failed and why, and its staged, inserted and updated rows."""
+def run_outcomes(obs: DataFrame, runs: DataFrame, staged: DataFrame, faults: DataFrame, acting: DataFrame | None = None) -> DataFrame:
+    """Per run: whether it failed and why, and its staged, inserted and updated rows.
+
+    ``acting`` are the staged rows that may change ``obs``, by default all.
+    """
     staged_n = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_staged"))
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_staged", "rows_inserted", "rows_updated")]
     return (runs.join(faults, "run_id", "left").join(staged_n, "run_id", "left")
-            .join(silver.per_run_actions(obs, staged), "run_id", "left")
+            .join(silver.per_run_actions(obs, staged if acting is None else acting), "run_id", "left")
             .select("run_id", "first_ingestion_ts_utc", F.coalesce("failed", F.lit(False)).alias("failed"), "error", *counts))
 
 
@@ -251,62 +253,96 @@ def silver_load(spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS) -> Data
 
 
 class Arrivals:
-    """Payload rows that one stream has brought, kept as elements below a warehouse.
+    """Payload rows that one stream has brought, and what of them holds in silver.
+
+    Runs may arrive in parts, late or out of order. For every key that the stream
+    has touched, two tables keep its latest version and the rows that silver held
+    before; they are laid out like silver. So a batch reads and writes only where
+    it has keys, however many batches came before. All elements are logged as well,
+    but read again only if a run turns out faulty, or older than thought, after
+    part of it was loaded: then its keys are settled anew from the log.
 
-    Runs may arrive in parts, late or out of order, and a late part may prove a
-    run faulty. So each batch settles the keys of its runs anew from all elements
-    so far, over the rows that silver held for those keys before the stream. Each
-    table is written once per batch; a repeated batch finds its part and goes on.
+    Each table is written once per batch; a batch that is repeated after a stop ends
+    the same, and a finished one is left out.
     """
 
     def __init__(self, wh: Warehouse, stream: str, pipeline_name: str = PIPELINE_SILVER):
         self.wh, self.pipeline_name = wh, pipeline_name
-        self._elements, self._before, self._done = (f"silver_{kind}_{stream}" for kind in ("elements", "before", "batches"))
+        self._elements, self._runs, self._winners, self._before, self._done = (
+            f"silver_{kind}_{stream}" for kind in ("elements", "runs", "winners", "before", "batches"))
+
+    def _merged_runs(self, elements: DataFrame) -> DataFrame:
+        """All runs of the stream so far: ``now`` if in this batch, ``moved`` if earlier parts no longer hold as they were loaded."""
+        seen = silver.run_order(elements).drop("payload_count").join(silver.run_faults(elements), "run_id")
+        rows = seen.select("*", F.lit(True).alias("now"))
+        if self.wh.paths(self._runs):
+            rows = rows.unionByName(self.wh.read(self._runs).select(*seen.columns, F.lit(False).alias("now")))
+        old = lambda column: F.max(F.when(~F.col("now"), F.col(column)))
+        merged = rows.groupBy("run_id").agg(
+            F.min("first_ingestion_ts_utc").alias("first_ingestion_ts_utc"), F.bool_or("failed").alias("failed"), F.min("error").alias("error"),
+            F.bool_or("now").alias("now"), old("first_ingestion_ts_utc").alias("_since"), old("failed").alias("_failed"))
+        moved = ~F.col("_failed") & (F.col("failed") | (F.col("first_ingestion_ts_utc") < F.col("_since")))
+        return merged.withColumn("moved", F.coalesce(moved, F.lit(False))).drop("_since", "_failed")
 
     def load(self, payloads: DataFrame, batch_id: int, load_ts=DEFAULT_LOAD_TS) -> None:
         """Bring silver up to date with one batch of payload rows."""
-        wh, tag = self.wh, f"{batch_id:09d}"
+        wh, tag, keys = self.wh, f"{batch_id:09d}", silver.KEYS
         if wh.has(self._done, tag):
             return
-        keys = silver.KEYS
+        catalog = wh.read("series_catalog")
         loaded = wh.read("load_tracker").filter((F.col("pipeline_name") == self.pipeline_name) & (F.col("status") == "SUCCESS"))
-        if wh.paths(self._elements):  # runs that this stream loads itself may still grow
-            loaded = loaded.join(wh.read(self._elements).select("run_id").distinct(), "run_id", "left_anti")
+        if wh.paths(self._runs):  # runs that this stream loads itself may still grow
+            loaded = loaded.join(wh.read(self._runs), "run_id", "left_anti")
         pending = payloads.select("run_id").distinct().join(loaded, "run_id", "left_anti")
-        new = wh.append(self._elements, silver.run_elements(payloads, pending).withColumn("batch", F.lit(batch_id)), tag)
-        elements = wh.read(self._elements, new.schema)
-        now = wh.overwrite("_runs_in_batch", silver.run_order(elements).join(new.select("run_id").distinct(), "run_id", "left_semi"))
+        new = wh.append(self._elements, ingest.type_observations(silver.run_elements(payloads, pending), catalog), tag)
+        runs = wh.overwrite("_runs_in_batch", self._merged_runs(new))
+        now = runs.filter("now")
         if now.isEmpty():
             return
         attempts = start_attempts(wh, now, self.pipeline_name, load_ts)
 
-        dated = elements.filter(F.col("observation_date").isNotNull())
-        touched = wh.overwrite("_keys_in_batch", dated.join(now, "run_id", "left_semi").select(*keys).distinct())
-        known = dated.filter(F.col("batch") < batch_id).select(*keys)
-        buckets = wh.buckets_of("observations", touched)
-        obs = wh.read("observations", buckets=buckets)
-        wh.append(self._before, obs.join(touched.join(known, keys, "left_anti"), keys, "left_semi").select(*silver.SILVER_COLUMNS), tag)
-        before = wh.read(self._before, OBSERVATIONS).join(touched, keys, "left_semi")
+        arrived = silver.loadable_elements(new, runs, runs)
+        again = None
+        versions = arrived
+        if not runs.filter("moved").isEmpty():
+            log = wh.read(self._elements, new.schema).filter(F.col("observation_date").isNotNull())
+            again = wh.overwrite("_keys_again", log.join(runs.filter("moved"), "run_id", "left_semi").select(*keys).distinct())
+            versions = arrived.unionByName(silver.loadable_elements(log.join(again, keys, "left_semi"), runs, runs))
+        touched = versions.select(*keys) if again is None else versions.select(*keys).unionByName(again)
+        touched = wh.overwrite("_keys_in_batch", touched.distinct())
+        buckets = wh.buckets_of(touched)
 
-        faults = wh.overwrite("_run_faults", silver.run_faults(elements))
-        good = silver.loadable_elements(elements.join(touched, keys, "left_semi"), silver.run_order(elements), faults)
-        staged = wh.overwrite("_silver_staged", ingest.type_observations(good, wh.read("series_catalog")))
-        settled = silver.apply_changes(before, silver.observation_changes(before, silver.winners(staged, load_ts)))
-        outcome = wh.overwrite("_run_outcomes", run_outcomes(before, now, staged, faults))
+        obs = wh.read("observations", buckets=buckets)
+        held = wh.read(self._winners, versions.schema, buckets)
+        before = wh.read(self._before, OBSERVATIONS, buckets).join(held, keys, "left_semi")
+        first = obs.join(touched.join(held, keys, "left_anti"), keys, "left_semi")
+        wh.replace(self._before, before.unionByName(first.select(*before.columns)), buckets)
+        rank = lambda side: F.struct(*(F.col(f"{side}.{c}") for c in ("first_ingestion_ts_utc", "run_id", "raw_id", "position")))
+        acting = arrived.alias("new").join(held.alias("held"), keys, "left").filter(
+            F.col("held.series_id").isNull() | (rank("new") >= rank("held"))).select("new.*")
+        outcome = wh.overwrite("_run_outcomes", run_outcomes(obs, now.select("run_id", "first_ingestion_ts_utc"), arrived,
+                                                             runs.select("run_id", "failed", "error"), acting))
+        if again is not None:  # a key whose only version has gone stays known, without one
+            none = again.select(*(F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name) for f in versions.schema))
+            held = held.join(again, keys, "left_anti").unionByName(none)
+        wh.replace(self._winners, silver.latest_versions(versions.unionByName(held)), buckets)
+
+        latest = wh.read(self._winners, versions.schema, buckets).filter(F.col("run_id").isNotNull()).join(touched, keys, "left_semi")
+        before = wh.read(self._before, OBSERVATIONS, buckets).join(touched, keys, "left_semi")
+        settled = silver.apply_changes(before, silver.observation_changes(before, silver.winners(latest, load_ts)))
         wh.replace("observations", obs.join(touched, keys, "left_anti").select(*silver.SILVER_COLUMNS).unionByName(settled), buckets)
-        loaded_now = elements.join(outcome.filter(~F.col("failed")), "run_id", "left_semi")
-        enriched = silver.series_enrich(loaded_now, wh.read("series_catalog"))
+        enriched = silver.series_enrich(new.join(outcome.filter(~F.col("failed")), "run_id", "left_semi"), catalog)
         wh.overwrite("series_dim", upsert_series_dim(wh.read("series_dim"), enriched, load_ts).drop("action"))
+        wh.overwrite(self._runs, runs.drop("now", "moved"))
         finish_attempts(wh, attempts, outcome, self.pipeline_name, load_ts)
         wh.append(self._done, wh.spark.range(1), tag)
 
     def changes(self, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
         """What the stream has changed in silver so far, one row per key, with ``action``."""
-        if not self.wh.paths(self._before):
+        if not self.wh.paths(self._winners):
             return self.wh.spark.createDataFrame([], silver_changes_schema(self.wh.spark))
-        elements = self.wh.read(self._elements)
-        staged, _ = silver.stage_runs(elements, silver.run_order(elements), self.wh.read("series_catalog"))
-        return silver.observation_changes(self.wh.read(self._before, OBSERVATIONS), silver.winners(staged, load_ts))
+        latest = self.wh.read(self._winners).filter(F.col("run_id").isNotNull())
+        return silver.observation_changes(self.wh.read(self._before, OBSERVATIONS), silver.winners(latest, load_ts))
 
 
 def observations_upsert(spark: SparkSession, root: str, run_id: str | None = None,

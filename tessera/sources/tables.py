@@ -9,9 +9,11 @@ that rewrites a table never overwrites the files it is reading, and a job that
 dies mid-write leaves the previous state readable. One writer per table is
 assumed; there is no transaction log.
 
-Tables in ``BUCKETED`` are laid out in folders by a hash of their key. A ``part``
-generation holds some of these buckets anew, so a change rewrites only the buckets
-that it touches; a reader takes the newest copy of each.
+Observations, and what streams keep about them, are laid out in folders by date and
+series: a ``part`` generation holds some of these buckets anew, so a load rewrites
+only the years that it brings values for. A reader takes the newest copy of each.
+A table that comes from elsewhere in one piece is read through a filter for those
+buckets that have not been replaced yet.
 """
 
 from __future__ import annotations
@@ -26,15 +28,22 @@ from tessera.sources.schemas import TABLES
 
 _GEN = re.compile(r"^g(\d{6,})\.(base|append|part)(?:\.(.+))?$")
 
-#: Tables laid out in buckets, and the column whose hash decides on the bucket.
-BUCKETED = {"observations": "series_id"}
-#: Number of buckets. A table with another number is laid out anew at its next change.
-BUCKETS = 32
-_LAYOUT = f"bucket_of_{BUCKETS}"
+#: Tables laid out in buckets have names that begin like this.
+BUCKETED = ("observations", "silver_winners_", "silver_before_")
+#: Parts of each period, by a hash of the series. This and the periods belong to the stored format.
+GROUPS = 4
+_LAYOUT = "bucket"
 
 
-def _bucket(name: str) -> Column:
-    return F.pmod(F.xxhash64(BUCKETED[name]), F.lit(BUCKETS)).cast("int").alias(_LAYOUT)
+def _bucket() -> Column:
+    """Number of a row's bucket: years from 2000 on and earlier decades, each in ``GROUPS`` parts.
+
+    Dates before 1940 count to the first decade, those after 2079 to the last year,
+    and rows without a date to the first decade too, so there are 344 buckets at most.
+    """
+    year = F.year("observation_date")
+    period = F.when(year < 2000, F.greatest(F.floor((year - 1940) / 10), F.lit(0))).otherwise(F.least(year - 1994, F.lit(85)))
+    return (F.coalesce(period, F.lit(0)) * GROUPS + F.pmod(F.xxhash64("series_id"), F.lit(GROUPS))).cast("int")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -110,37 +119,35 @@ class Warehouse:
         return f"{self.root}/{name}/g{seq:06d}.{kind}{suffix}"
 
     # ---- reads ---------------------------------------------------------
-    def _buckets(self, name: str) -> tuple[dict[str, str], list[str]]:
-        """The newest folder of each bucket, and the folders that are not laid out in buckets."""
-        buckets, others = {}, []
+    def _buckets(self, name: str) -> tuple[dict[int, list[str]], list[str], set[int]]:
+        """The folders of each bucket, those of rows in no bucket, and the buckets that replace part of the latter."""
+        buckets, whole, replaced = {}, [], set()
         for path in self._folders(name):
             found = _GEN.match(path.rsplit("/", 1)[-1])
-            if found and found[2] == "part":
-                for number in found[3].split("-"):
-                    buckets.pop(f"{_LAYOUT}={number}", None)
+            part = found and found[2] == "part"
+            if part:
+                new = {i for i in range(int(found[3], 16).bit_length()) if int(found[3], 16) >> i & 1}
+                replaced |= new
+                buckets = {i: folders for i, folders in buckets.items() if i not in new}
             fs, p = _fs(self.spark, path)
             inside = {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(p)}
-            own = {k: v for k, v in inside.items() if k.startswith("bucket_of_")}
-            buckets.update(own)
-            if not own and not (found and found[2] == "part"):
-                others.append(path)
-        return buckets, others
-
-    def buckets_of(self, name: str, rows: DataFrame) -> list[int] | None:
-        """The buckets of ``name`` that ``rows`` belong to; None if the table is not laid out in them yet."""
-        buckets, others = self._buckets(name)
-        if others or not buckets or any(not b.startswith(f"{_LAYOUT}=") for b in buckets):
-            return None
-        return sorted(r[0] for r in rows.select(_bucket(name)).distinct().collect())
+            own = {int(k.split("=")[1]): v for k, v in inside.items() if k.startswith(f"{_LAYOUT}=")}
+            for i, folder in own.items():
+                buckets.setdefault(i, []).append(folder)
+            if not own and not part:
+                whole.append(path)
+        return buckets, whole, replaced
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows``, which have a series and a date, belong to."""
+        return sorted(r[0] for r in rows.select(_bucket()).distinct().collect())
 
     def paths(self, name: str, buckets: list[int] | None = None) -> list[str]:
         """Committed folders making up the current state of ``name``, or of some of its buckets."""
-        if name not in BUCKETED:
+        if not name.startswith(BUCKETED):
             return self._folders(name)
-        found, others = self._buckets(name)
-        if buckets is None:
-            return others + sorted(found.values())
-        return [found[b] for b in (f"{_LAYOUT}={i}" for i in buckets) if b in found]
+        found, whole, _ = self._buckets(name)
+        return whole + [path for i, folders in sorted(found.items()) if buckets is None or i in buckets for path in folders]
 
     def superseded(self, name: str) -> list[str]:
         """Committed generations that the current state no longer needs.
@@ -175,7 +182,13 @@ class Warehouse:
                 raise FileNotFoundError(f"table {name} has no rows and no declared schema")
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(*paths)
+        whole, replaced = self._buckets(name)[1:] if name.startswith(BUCKETED) else ([], set())
+        if not whole or buckets is None and not replaced:
+            return reader.parquet(*paths)
+        rest = reader.parquet(*whole)
+        rest = rest.filter(~_bucket().isin(*replaced) if buckets is None else _bucket().isin(*(set(buckets) - replaced)))
+        others = [path for path in paths if path not in whole]
+        return rest.unionByName(reader.parquet(*others)) if others else rest
 
     def has(self, name: str, tag: str) -> bool:
         """Whether rows were added to ``name`` under ``tag``."""
@@ -187,8 +200,8 @@ class Warehouse:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         path = self._new_path(name, kind, tag) if kind == "part" else self._next_path(name, kind, tag)
         if tag is None or kind == "part" or not self._committed(path):
-            if name in BUCKETED:  # rebalancing splits the bucket of a series with very many rows
-                df.select("*", _bucket(name)).hint("rebalance", F.col(_LAYOUT)) \
+            if name.startswith(BUCKETED):  # rebalancing splits a bucket with very many rows
+                df.withColumn(_LAYOUT, _bucket()).hint("rebalance", F.col(_LAYOUT)) \
                     .write.mode("overwrite").partitionBy(_LAYOUT).parquet(path)
             else:
                 df.write.mode("overwrite").parquet(path)
@@ -198,12 +211,10 @@ class Warehouse:
         """Write a new full snapshot of ``name``; returns the written rows."""
         return self._write(name, df, "base", None)
 
-    def replace(self, name: str, df: DataFrame, buckets: list[int] | None) -> None:
-        """Write all rows of some buckets of ``name`` anew, or of the whole table if ``buckets`` is None."""
-        if buckets is None:
-            self.overwrite(name, df)
-        elif buckets:
-            self._write(name, df, "part", "-".join(map(str, buckets)))
+    def replace(self, name: str, df: DataFrame, buckets: list[int]) -> None:
+        """Write all rows of some buckets of ``name`` anew."""
+        if buckets:
+            self._write(name, df, "part", f"{sum(1 << i for i in buckets):x}")
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows to ``name``; returns the written rows.
