@@ -68,54 +68,54 @@ def parse_payloads(payloads: DataFrame, body_col: str = "response_json", scan: D
     )
 
 
-def bronze_rows(responses: DataFrame, max_raw_id: Column | int = 0) -> DataFrame:
-    """Payload rows for every storable landed response.
-
-    A response is stored when it came from the observations endpoint with
-    status 200 and a well-formed JSON body; a response landed twice is stored
-    twice. ``raw_id`` is ``max_raw_id + response_id``: unique, above every
-    stored id and independent of row order or partitioning, so no global
-    numbering pass is needed. Key values in URLs are replaced with ``***``.
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """Per landed observation response: whether it can be stored, and why not.
+
+    It can if it came with status 200 and a well-formed JSON body. Each body is
+    parsed once, and the rows are spread over all cores for that. The result has no
+    bodies, so jobs write it and take everything else from there.
     """
-    parsed = parse_observation_body("body")
-    r = responses.withColumn("_parsed", parsed)
-    stored = r.filter(
-        (F.col("endpoint") == F.lit(OBS_ENDPOINT))
-        & (F.col("http_status_code") == F.lit(200))
-        & is_valid_json(F.col("_parsed"), "body")
+    landed = spread_bodies(responses.filter(F.col("endpoint") == F.lit(OBS_ENDPOINT)), scan=responses)
+    ok_status = F.coalesce(F.col("http_status_code") == F.lit(200), F.lit(False))
+
+    def read(parsed: Column) -> Column:
+        valid = is_valid_json(parsed, "body")
+        return F.struct(valid.alias("valid"), element_count(observation_elements(parsed, "body"), valid).alias("n"))
+
+    # A function of an array's only element uses the parsed body several times without parsing it again.
+    found = F.when(ok_status, F.transform(F.array(parse_observation_body("body")), read)[0])
+    r = landed.select("response_id", "fetch_id", "fetched_ts_utc", "series_id", "http_status_code", "source_url", found.alias("_r"))
+    stored = F.coalesce(F.col("_r.valid"), F.lit(False))
+    error = (
+        F.when(F.col("_r").isNull(), F.concat(F.lit("HTTP status "), F.coalesce(F.col("http_status_code").cast("string"), F.lit("NULL")),
+                                              F.lit(" for "), F.coalesce(redact_api_key("source_url"), F.lit(""))))
+        .when(~stored, F.lit("Response body is not valid JSON"))
     )
-    base = max_raw_id if isinstance(max_raw_id, Column) else F.lit(int(max_raw_id))
-    return stored.select(
-        (base.cast("bigint") + F.col("response_id")).alias("raw_id"),
+    return r.select("response_id", "fetch_id", "fetched_ts_utc", "series_id", "http_status_code",
+                    stored.alias("stored"), F.coalesce(F.col("_r.n"), F.lit(0)).alias("element_count"), error.alias("error"))
+
+
+def bronze_rows(responses: DataFrame, outcomes: DataFrame, max_raw_id: int = 0) -> DataFrame:
+    """Payload rows for the responses that ``outcomes`` lists as stored.
+
+    A response landed twice is stored twice. ``raw_id`` is ``max_raw_id +
+    response_id``: unique, above every stored id and independent of row order or
+    partitioning, so no global numbering pass is needed. Key values in URLs are
+    replaced with ``***``. Bodies are copied where they are, without parsing.
+    """
+    stored = broadcast_if_small(outcomes.filter("stored").select("response_id", "element_count"))
+    return responses.filter(F.col("endpoint") == F.lit(OBS_ENDPOINT)).join(stored, "response_id").select(
+        (F.lit(int(max_raw_id)).cast("bigint") + F.col("response_id")).alias("raw_id"),
         F.col("fetch_id").alias("run_id"),
         F.col("fetched_ts_utc").alias("ingestion_ts_utc"),
         "series_id",
         redact_api_key("source_url").alias("source_url"),
         "http_status_code",
-        element_count(observation_elements(F.col("_parsed"), "body"), F.lit(True)).alias("api_observation_count"),
+        F.col("element_count").alias("api_observation_count"),
         F.col("body").alias("response_json"),
     )
 
 
-def response_outcomes(responses: DataFrame) -> DataFrame:
-    """Per landed observation response: stored or failed, and why."""
-    parsed = parse_observation_body("body")
-    r = responses.filter(F.col("endpoint") == F.lit(OBS_ENDPOINT)).withColumn("_parsed", parsed)
-    ok_status = F.coalesce(F.col("http_status_code") == F.lit(200), F.lit(False))
-    valid = is_valid_json(F.col("_parsed"), "body")
-    error = (
-        F.when(~ok_status, F.concat(F.lit("HTTP status "), F.coalesce(F.col("http_status_code").cast("string"), F.lit("NULL")),
-                                    F.lit(" for "), F.coalesce(F.col("source_url"), F.lit(""))))
-        .when(~valid, F.lit("Response body is not valid JSON"))
-    )
-    return r.select(
-        "response_id", "fetch_id", "fetched_ts_utc", "series_id", "http_status_code",
-        (ok_status & valid).alias("stored"),
-        element_count(observation_elements(F.col("_parsed"), "body"), valid).alias("element_count"),
-        error.alias("error"),
-    )
-
-
 def flatten_observations(payloads: DataFrame) -> DataFrame:
     """One row per observations element with a valid date, keeping lineage.
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import gaps, monthly, quality
+from tessera.operators import gaps, monthly, quality, shapes, standing
 from tessera.sources.tables import read_table
 
 #: Spot-check parameters used when none are given: the preset's rate series
@@ -145,3 +145,18 @@ def series_gap_report(spark: SparkSession, root: str, allowed: dict[str, int] =
 def lineage_trace_check(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows that the raw payload they name does not bear out, with the reason."""
     return quality.lineage_faults(_obs(spark, root), read_table(spark, root, "payloads"))
+
+
+def known_on_date(spark: SparkSession, root: str, max_age: dict[str, int] = standing.MAX_AGE) -> DataFrame:
+    """The newest value of every series of an entity on each business day, unless it is older than ``max_age``."""
+    return standing.known_on_date(read_table(spark, root, "panel_observations"), max_age)
+
+
+def level_shifts(spark: SparkSession, root: str, shortest: int = 12, penalty: float = 0.05) -> DataFrame:
+    """Months in which a series moved to a new level that lasted ``shortest`` months or more."""
+    return shapes.level_shifts(monthly_panel(spark, root), shortest, penalty)
+
+
+def seasonal_outliers(spark: SparkSession, root: str, factor: float = 8.0) -> DataFrame:
+    """Monthly values that break with the trend and season of their series."""
+    return shapes.seasonal_outliers(monthly_panel(spark, root), factor=factor)

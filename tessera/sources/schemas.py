@@ -98,6 +98,14 @@ OBSERVATION_BODY = StructType([
     StructField("_corrupt_record", S, True),
 ])
 
+#: The latest log row of each pipeline run, kept by a stream.
+RUN_STATUS = StructType([
+    StructField("pipeline_name", StringType(), True), StructField("run_id", StringType(), True),
+    StructField("status", StringType(), True), StructField("message", StringType(), True),
+    StructField("row_count", IntegerType(), True), StructField("last_run_log_id", LongType(), True),
+    StructField("last_log_ts_utc", TimestampNTZType(), True),
+])
+
 #: Minimal JSON schema of a series metadata response.
 METADATA_BODY = StructType([
     StructField("seriess", ArrayType(StructType([

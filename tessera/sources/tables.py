@@ -28,19 +28,23 @@ from tessera.sources.schemas import TABLES
 
 _GEN = re.compile(r"^g(\d{6,})\.(base|append|part)(?:\.(.+))?$")
 
-#: Tables laid out in buckets have names that begin like this.
-BUCKETED = ("observations", "silver_winners_", "silver_before_")
-#: Parts of each period, by a hash of the series. This and the periods belong to the stored format.
-GROUPS = 4
+#: Parts of each period, by a hash of the series, and parts of the run status. Like the periods, they belong to the stored format.
+GROUPS, STATUS_PARTS = 4, 64
 _LAYOUT = "bucket"
 
 
-def _bucket() -> Column:
-    """Number of a row's bucket: years from 2000 on and earlier decades, each in ``GROUPS`` parts.
+def _bucket(name: str) -> Column | None:
+    """Number of the bucket of a row of table ``name``; None if the table is not laid out in buckets.
 
-    Dates before 1940 count to the first decade, those after 2079 to the last year,
-    and rows without a date to the first decade too, so there are 344 buckets at most.
+    Observations, and what streams keep about them, go by date and series: years
+    from 2000 on and earlier decades, each in ``GROUPS`` parts. Dates before 1940
+    count to the first decade, those after 2079 to the last year, and rows without
+    a date to the first decade too, so there are 344 buckets at most.
     """
+    if name == "run_status":
+        return F.pmod(F.xxhash64("pipeline_name", "run_id"), F.lit(STATUS_PARTS)).cast("int")
+    if not name.startswith(("observations", "silver_winners_", "silver_before_")):
+        return None
     year = F.year("observation_date")
     period = F.when(year < 2000, F.greatest(F.floor((year - 1940) / 10), F.lit(0))).otherwise(F.least(year - 1994, F.lit(85)))
     return (F.coalesce(period, F.lit(0)) * GROUPS + F.pmod(F.xxhash64("series_id"), F.lit(GROUPS))).cast("int")
@@ -138,13 +142,13 @@ class Warehouse:
                 whole.append(path)
         return buckets, whole, replaced
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that ``rows``, which have a series and a date, belong to."""
-        return sorted(r[0] for r in rows.select(_bucket()).distinct().collect())
+    def buckets_of(self, name: str, rows: DataFrame) -> list[int]:
+        """The buckets of ``name`` that ``rows`` belong to."""
+        return sorted(r[0] for r in rows.select(_bucket(name)).distinct().collect())
 
     def paths(self, name: str, buckets: list[int] | None = None) -> list[str]:
         """Committed folders making up the current state of ``name``, or of some of its buckets."""
-        if not name.startswith(BUCKETED):
+        if _bucket(name) is None:
             return self._folders(name)
         found, whole, _ = self._buckets(name)
         return whole + [path for i, folders in sorted(found.items()) if buckets is None or i in buckets for path in folders]
@@ -182,17 +186,22 @@ class Warehouse:
                 raise FileNotFoundError(f"table {name} has no rows and no declared schema")
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        whole, replaced = self._buckets(name)[1:] if name.startswith(BUCKETED) else ([], set())
+        bucket = _bucket(name)
+        whole, replaced = self._buckets(name)[1:] if bucket is not None else ([], set())
         if not whole or buckets is None and not replaced:
             return reader.parquet(*paths)
         rest = reader.parquet(*whole)
-        rest = rest.filter(~_bucket().isin(*replaced) if buckets is None else _bucket().isin(*(set(buckets) - replaced)))
+        rest = rest.filter(~bucket.isin(*replaced) if buckets is None else bucket.isin(*(set(buckets) - replaced)))
         others = [path for path in paths if path not in whole]
         return rest.unionByName(reader.parquet(*others)) if others else rest
 
+    def tags(self, name: str) -> set[str]:
+        """The tags under which rows were added to ``name``."""
+        return {tag for _, kind, tag, path in self._generations(name) if kind == "append" and tag and self._committed(path)}
+
     def has(self, name: str, tag: str) -> bool:
         """Whether rows were added to ``name`` under ``tag``."""
-        return any(t == tag and self._committed(path) for _, _, t, path in self._generations(name))
+        return tag in self.tags(name)
 
     # ---- writes --------------------------------------------------------
     def _write(self, name: str, df: DataFrame, kind: str, tag: str | None) -> DataFrame:
@@ -200,8 +209,8 @@ class Warehouse:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         path = self._new_path(name, kind, tag) if kind == "part" else self._next_path(name, kind, tag)
         if tag is None or kind == "part" or not self._committed(path):
-            if name.startswith(BUCKETED):  # rebalancing splits a bucket with very many rows
-                df.withColumn(_LAYOUT, _bucket()).hint("rebalance", F.col(_LAYOUT)) \
+            if _bucket(name) is not None:  # rebalancing splits a bucket with very many rows
+                df.withColumn(_LAYOUT, _bucket(name)).hint("rebalance", F.col(_LAYOUT)) \
                     .write.mode("overwrite").partitionBy(_LAYOUT).parquet(path)
             else:
                 df.write.mode("overwrite").parquet(path)

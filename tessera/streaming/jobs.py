@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.audit import max_id
 from tessera.plans import bronze, silver
 from tessera.session import new_work_root
-from tessera.sources.schemas import PAYLOADS, RESPONSES, RUN_LOG
+from tessera.sources.schemas import PAYLOADS, RESPONSES, RUN_LOG, RUN_STATUS
 from tessera.sources.tables import Warehouse, path_exists
 
 
@@ -94,31 +94,32 @@ def silver_load_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def run_status_view(spark: SparkSession, source: tuple[str, str | None], target: Warehouse, checkpoint: str,
                     available_now: bool = True):
-    """Stateful streaming aggregation of the latest log row per pipeline run.
+    """Keep the latest log row of every pipeline run in table ``run_status``.
 
     The state is one struct per run, kept in the state store and checkpointed;
     a row arriving late with a smaller id never replaces a newer one because
-    the aggregate is a maximum over ``run_log_id``.
+    the aggregate is a maximum over ``run_log_id``. Each batch passes on only the
+    runs it has rows of, and rewrites only the parts of the table that hold them.
     """
     log = read_stream(spark, source, RUN_LOG)
     last = F.max(F.struct("run_log_id", "status", "message", "row_count", "started_utc_dt")).alias("_l")
     agg = log.groupBy("pipeline_name", "run_id").agg(last)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        target.overwrite("run_status", df.select(
+        new = target.overwrite("_status_in_batch", df.select(
             "pipeline_name", "run_id", F.col("_l.status").alias("status"),
             F.col("_l.message").alias("message"), F.col("_l.row_count").alias("row_count"),
             F.col("_l.run_log_id").alias("last_run_log_id"),
             F.col("_l.started_utc_dt").alias("last_log_ts_utc")))
+        parts = target.buckets_of("run_status", new)
+        others = target.read("run_status", RUN_STATUS, parts).join(new, ["pipeline_name", "run_id"], "left_anti")
+        target.replace("run_status", others.unionByName(new), parts)
 
-    writer = agg.writeStream.outputMode("complete").foreachBatch(batch)
-    return _run(writer, checkpoint, available_now)
+    return _run(agg.writeStream.outputMode("update").foreachBatch(batch), checkpoint, available_now)
 
 
 def run_status_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current final status of every run, maintained from the run log as a stream."""
     wh = Warehouse(spark, new_work_root(spark, "run-status"), seed=root)
     run_status_view(spark, _source(spark, root, "run_log"), wh, f"{wh.root}/_checkpoints/status")
-    return wh.read("run_status") if wh.paths("run_status") else spark.createDataFrame(
-        [], "pipeline_name string, run_id string, status string, message string, row_count int, "
-            "last_run_log_id bigint, last_log_ts_utc timestamp_ntz")
+    return wh.read("run_status", RUN_STATUS)

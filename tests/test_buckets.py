@@ -48,7 +48,7 @@ def test_a_table_in_one_piece_is_replaced_bit_by_bit(spark, sf001, tmp_path):
 def test_a_bucket_can_become_empty(spark, tmp_path, sf001):
     wh = Warehouse(spark, str(tmp_path), seed=sf001)
     day = wh.read("observations").filter("series_id = 'DGS10' and observation_date = '2025-03-03'")
-    buckets, total = wh.buckets_of(day), wh.read("observations").count()
+    buckets, total = wh.buckets_of("observations", day), wh.read("observations").count()
     for _ in range(2):  # in one piece at first, then in buckets
         there = wh.read("observations", buckets=buckets).count()
         wh.replace("observations", day, buckets)
@@ -67,4 +67,4 @@ def test_strange_dates_have_a_bucket(spark, tmp_path):
         from values (date'0001-01-01'), (date'1939-12-31'), (date'1999-12-31'), (date'2000-01-01'), (date'9999-12-31'), (null) t(d)""")
     wh.overwrite("observations", rows)
     assert Counter(wh.read("observations").collect()) == Counter(rows.collect())
-    assert len(wh.buckets_of(rows)) == 4
+    assert len(wh.buckets_of("observations", rows)) == 4
