@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import WordEncoder
+from tessera.llm.tokens import word_encoder
 from tessera.llm.workspace import Workspace
 
 #: Pieces of one length that a task ranks at once.
@@ -20,7 +20,7 @@ RANKED = 100_000
 
 def _cut(definition: str, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         for batch in batches:
             row, start, length, check = [], [], [], []
             for i, text in enumerate(batch["text"].to_pylist()):

@@ -32,6 +32,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, frozenset[str], int | None]] = []
         self._open: list[tuple[str, frozenset[str], int | None, bool]] = [("", frozenset(), None, False)]
+        self._places: dict[str, list[int]] = {}  # where in the list the open elements of each tag are
         self._parts: list[str] = []
         self._linked = 0
         self._links = 0
@@ -53,8 +54,7 @@ class _Blocks(HTMLParser):
             self._close("head")
         if tag in _BLOCKS:
             self._flush()
-            if any(o[0] == "p" for o in self._open[-8:]):
-                self._close("p")
+            self._close("p")
         elif tag in ("br", "img"):
             self._parts.append(" ")
         if tag in _EMPTY:
@@ -69,6 +69,7 @@ class _Blocks(HTMLParser):
         if own.get(LABEL):
             label = int(own[LABEL])
         self._links += tag == "a"
+        self._places.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, around if new <= around else around | new, label, unseen or tag in _UNSEEN))
 
     def handle_endtag(self, tag):
@@ -77,11 +78,13 @@ class _Blocks(HTMLParser):
         self._close(tag)
 
     def _close(self, tag: str) -> None:
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] == tag:
-                self._links -= sum(o[0] == "a" for o in self._open[i:])
-                del self._open[i:]
-                return
+        """End the innermost element with this tag, if one is open, and all within it."""
+        if self._places.get(tag):
+            first = self._places[tag][-1]
+            while len(self._open) > first:
+                inner = self._open.pop()[0]
+                self._places[inner].pop()
+                self._links -= inner == "a"
 
     def handle_data(self, data):
         if self._open[-1][0] == "head" and not data.isspace():

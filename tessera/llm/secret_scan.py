@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,26 +75,70 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return [log(counts[True][k] / totals[True][k // n]) - log(counts[False][k] / totals[False][k // n]) for k in range(n * n)]
 
 
+_SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
+_PART = 64
+
+
+def _using(value: Column, make: Callable[[Column], Column]) -> Column:
+    """``make(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), make)[0]
+
+
+def _parts(rows: Column) -> Column:
+    """An array cut into short ones, of which the last may be empty."""
+    return _using(rows, lambda r: F.transform(F.sequence(F.lit(0), F.floor(F.size(r) / _PART).cast("int")),
+                                              lambda i: F.slice(r, i * _PART + 1, _PART)))
+
+
+def _gathered(rows: Column, kind: str, following: Callable[[Column, Column], Column],
+              result: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through an array with a number that starts at 0, and gather what the rows give, as an array of ``kind``.
+
+    ``following`` is the number after a row; ``result`` says whether a row gives
+    anything, and what. Spark copies the state of an aggregation at every step, so
+    one over the whole array would take quadratic time. Here the numbers at the
+    start of short parts are found first, and then the results part by part.
+    """
+    def add(state: Column, row: Column) -> Column:
+        given, item = result(state["at"], row)
+        return F.struct(following(state["at"], row).alias("at"),
+                        F.when(given, F.concat(state["found"], F.array(item.cast(kind)))).otherwise(state["found"]).alias("found"))
+
+    def of_parts(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.array(F.lit(0)), lambda starts, part: F.concat(
+            starts, F.array(F.aggregate(part, F.element_at(starts, -1), following))))
+        return _using(starts, lambda starts: F.flatten(F.transform(parts, lambda part, i: F.aggregate(
+            part, F.struct(F.get(starts, i).alias("at"), F.array().cast(f"array<{kind}>").alias("found")), add, lambda state: state["found"]))))
+
+    return _using(_parts(rows), of_parts)
+
+
 def _found(text: Column, pattern: str, group: int, least: int, rank: int, name: str) -> Column:
     """Non-overlapping matches with their places, from the texts between them."""
     regex = F.lit(pattern)
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     whole = F.regexp_extract_all(text, regex, F.lit(0))
     value = F.regexp_extract_all(text, regex, F.lit(group))
-    rows = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), value.alias("value"))
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
+    rows = F.arrays_zip(gaps.alias("gap"), F.transform(whole, F.length).alias("length"), value.alias("value"))
+    following = lambda at, row: at + row["gap"] + row["length"]
+
+    def result(at: Column, row: Column) -> tuple[Column, Column]:
+        return F.length(row["value"]) >= least, F.struct(
+            (at + row["gap"]).alias("start"), F.lit(rank).alias("rank"), following(at, row).alias("end"), F.lit(name).alias("kind"),
+            row["value"].alias("value"))
+
+    matches = F.filter(rows, lambda row: row["length"].isNotNull())  # there is one more text between matches than matches
+    return F.when(F.regexp_like(text, regex), _gathered(matches, _SPAN, following, result)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
-    def add(state: Column, row: Column) -> Column:
-        start = state["at"] + row["gap"]
-        end = start + F.length(row["whole"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(name).alias("kind"),
-                        row["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(row["value"]) >= least, F.concat(state["found"], F.array(span)))
-                        .otherwise(state["found"]).alias("found"))
 
-    spans = F.aggregate(F.slice(rows, 1, F.size(whole)), F.struct(F.lit(0).alias("at"), empty.alias("found")),
-                        add, lambda state: state["found"])
-    return F.when(F.regexp_like(text, regex), spans).otherwise(empty)
+def _apart(strings: Column, known: Column) -> Column:
+    """The strings that overlap no known span. Each is compared with short parts of the sorted spans, and with the spans of those it meets."""
+    parts = F.transform(F.filter(_parts(F.array_sort(known)), lambda part: F.size(part) > 0), lambda part: F.struct(
+        part[0]["start"].alias("start"), F.array_max(F.transform(part, lambda k: k["end"])).alias("end"), part.alias("spans")))
+    meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    apart = _using(parts, lambda parts: F.filter(strings, lambda s: ~F.exists(
+        parts, lambda part: meets(part, s) & F.exists(part["spans"], lambda k: meets(k, s)))))
+    return F.when((F.size(strings) == 0) | (F.size(known) == 0), strings).otherwise(apart)
 
 
 def _ratio(value: Column, ratios: list[float]) -> Column:
@@ -123,8 +168,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], *, text_column: str = "te
                        for rank, (name, pattern, group, least) in enumerate(FORMS)))
     strings = _found(text, CANDIDATE, 0, 20, len(FORMS), "random")
     rows = docs.select(F.struct("*").alias("row"), known.alias("known"), strings.alias("strings"))
-    apart = F.filter("strings", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    random = F.filter(apart, lambda s: _ratio(s["value"], ratios) >= threshold)
+    random = F.filter(_apart(F.col("strings"), F.col("known")), lambda s: _ratio(s["value"], ratios) >= threshold)
     return rows.select("row", F.array_sort(F.concat("known", random)).alias("found"))
 
 
@@ -135,19 +179,20 @@ def listed(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with a mark in place of each span; overlapping spans share one."""
-    def add(state: Column, span: Column) -> Column:
-        gap = F.when(span["start"] > state["at"], F.substring(text, state["at"] + 1, span["start"] - state["at"])).otherwise("")
-        new = F.when(span["start"] >= state["at"], F.concat(gap, F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], new).alias("out"))
+    def result(at: Column, span: Column) -> tuple[Column, Column]:
+        return span["start"] >= at, F.concat(F.substring(text, at + 1, span["start"] - at), F.lit(mark))
 
-    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add)
-    return F.when(F.size(spans) > 0, F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))).otherwise(text)
+    parts = _gathered(spans, "string", lambda at, span: F.greatest(at, span["end"]), result)
+    end = F.array_max(F.transform(spans, lambda s: s["end"]))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(parts, ""), F.substring(text, end + 1, F.length(text)))).otherwise(text)
 
 
 def without_secrets(docs: DataFrame, ratios: list[float], *, text_column: str = "text", length_column: str = "n_chars") -> DataFrame:
-    """The rows of ``docs`` with their secrets masked, and their length in characters brought up to date."""
+    """The rows of ``docs`` with their secrets masked, and their length in characters, if there is such a column, brought up to date."""
     found = find_secrets(docs, ratios, text_column=text_column)
     clean = found.select("row", F.size("found").alias("times"), masked(F.col("row")[text_column], F.col("found")).alias("clean"))
-    changed = {text_column: F.col("clean"), length_column: F.when(
-        F.col("times") > 0, F.length("clean").cast(docs.schema[length_column].dataType)).otherwise(F.col("row")[length_column])}
+    changed = {text_column: F.col("clean")}
+    if length_column in docs.columns:
+        changed[length_column] = F.when(F.col("times") > 0, F.length("clean").cast(docs.schema[length_column].dataType)).otherwise(
+            F.col("row")[length_column])
     return clean.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -100,3 +101,9 @@ class WordEncoder:
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         times = np.fromiter((len(ids) for ids, _ in found), np.int64, len(words)) // 4
         return np.repeat(np.cumsum(sizes) - sizes, times) + np.frombuffer(b"".join([starts for _, starts in found]), "<u4")
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """An encoder that lives as long as its Python process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(definition)
