@@ -43,11 +43,12 @@ class WordEncoder:
     reaches ``room`` bytes. Only with ``placed`` does it know where tokens start.
     """
 
-    def __init__(self, definition: str, placed: bool = False, room: int = 1 << 27):
+    def __init__(self, definition: str, placed: bool = False, room: int = 1 << 26):
         self._tokenizer, self._placed = Tokenizer.from_str(definition), placed
         self._merges = self._tokenizer.model
         self._room, self._used = room, 0
-        self._known: dict[str, tuple[bytes, bytes]] = {"": (b"", b"")}
+        self._ids: dict[str, bytes] = {"": b""}
+        self._starts: dict[str, bytes] = {"": b""}  # of words in _ids, if placed
         self._marks: dict[str, tuple[list[int], list[int]]] = {}
         self._direct = all(self._plain(w) == self._whole(w) for w in _PROBES)
 
@@ -78,29 +79,37 @@ class WordEncoder:
             ids, starts = ids + more, starts + [len(letters) + a for a in places]
         return pack(f"<{len(ids)}I", *ids), pack(f"<{len(starts)}I", *starts)
 
-    def _words(self, text: str) -> tuple[list[str], list[tuple[bytes, bytes]]]:
+    def _learn(self, words: list[str]) -> None:
+        if self._used > self._room:
+            self._ids, self._starts, self._marks, self._used = {"": b""}, {"": b""}, {}, 0
+        for word in set(words).difference(self._ids):
+            ids, starts = self._direct and self._plain(word) or self._whole(word)
+            self._ids[word] = ids
+            if self._placed:
+                self._starts[word] = starts
+            self._used += 250 + len(word) + len(ids) + len(starts)
+
+    def _words(self, text: str) -> tuple[list[str], np.ndarray]:
+        """A text's words and their ids."""
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        found = list(map(self._known.get, words))
-        if None in found:
-            if self._used > self._room:
-                self._known, self._marks, self._used = {"": (b"", b"")}, {}, 0
-            for word in set(words):
-                if word not in self._known:
-                    self._known[word] = coded = self._direct and self._plain(word) or self._whole(word)
-                    self._used += 250 + len(word) + 2 * len(coded[0])
-            found = list(map(self._known.get, words))
-        return words, found
+        try:
+            ids = b"".join(map(self._ids.__getitem__, words))
+        except KeyError:  # there are new words
+            self._learn(words)
+            ids = b"".join(map(self._ids.__getitem__, words))
+        return words, np.frombuffer(ids, "<u4")
 
     def ids(self, text: str) -> np.ndarray:
         """The token ids of a text."""
-        return np.frombuffer(b"".join([ids for ids, _ in self._words(text)[1]]), "<u4")
+        return self._words(text)[1]
 
     def starts(self, text: str) -> np.ndarray:
         """The position in the text of each token's first character."""
-        words, found = self._words(text)
+        words, _ = self._words(text)
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        times = np.fromiter((len(ids) for ids, _ in found), np.int64, len(words)) // 4
-        return np.repeat(np.cumsum(sizes) - sizes, times) + np.frombuffer(b"".join([starts for _, starts in found]), "<u4")
+        found = list(map(self._starts.__getitem__, words))
+        times = np.fromiter(map(len, found), np.int64, len(words)) // 4
+        return np.repeat(np.cumsum(sizes) - sizes, times) + np.frombuffer(b"".join(found), "<u4")
 
 
 @lru_cache(maxsize=1)
