@@ -7,10 +7,12 @@ no more shuffle than a run with one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import count_key_leaks
+from tessera.functions import count_key_leaks, redact_api_key
 from tessera.spec import PIPELINE_BRONZE, PIPELINE_SILVER
 
 
@@ -102,19 +104,34 @@ def load_count_reconcile(obs: DataFrame, tracker: DataFrame,
                     (silver - F.col("rows_staged")).alias("difference"))
 
 
+#: Where a URL with its API key may have been stored: table, its id and the text column.
+KEY_TEXTS = (
+    ("payloads", "raw_id", "source_url"),
+    ("responses", "response_id", "source_url"),
+    ("run_log", "run_log_id", "message"),
+    ("load_tracker", "silver_load_tracker_id", "error_message"),
+)
+
+
+def _leaking_texts(tables: dict[str, DataFrame], name: str, value: Column) -> DataFrame:
+    """Every stored text with a leak, and ``value``, which is an expression of its ``text``."""
+    parts = [tables[table].select(F.lit(table).alias("table_name"), F.col(id_col).cast("bigint").alias("row_id"),
+                                  F.lit(text_col).alias("column_name"), F.col(text_col).alias("text"))
+             for table, id_col, text_col in KEY_TEXTS]
+    leaking = reduce(DataFrame.unionByName, parts).filter(count_key_leaks("text") > 0)
+    return leaking.select("table_name", "row_id", "column_name", value.alias(name))
+
+
 def leaked_key_scan(payloads: DataFrame, responses: DataFrame, run_log: DataFrame,
                     tracker: DataFrame) -> DataFrame:
     """Stored texts that still expose an API key value, with the number of leaks."""
-    def part(df: DataFrame, table: str, id_col: str, text_col: str) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), F.col(id_col).cast("bigint").alias("row_id"),
-                         F.lit(text_col).alias("column_name"), count_key_leaks(text_col).alias("leaks"))
-    scanned = (
-        part(payloads, "payloads", "raw_id", "source_url")
-        .unionByName(part(responses, "responses", "response_id", "source_url"))
-        .unionByName(part(run_log, "run_log", "run_log_id", "message"))
-        .unionByName(part(tracker, "load_tracker", "silver_load_tracker_id", "error_message"))
-    )
-    return scanned.filter(F.col("leaks") > 0)
+    tables = {"payloads": payloads, "responses": responses, "run_log": run_log, "load_tracker": tracker}
+    return _leaking_texts(tables, "leaks", count_key_leaks("text"))
+
+
+def leaked_key_removal(tables: dict[str, DataFrame]) -> DataFrame:
+    """The texts that :func:`leaked_key_scan` finds, as they read without their keys."""
+    return _leaking_texts(tables, "clean_text", redact_api_key("text"))
 
 
 def assign_ids(rows: DataFrame, order: list[Column], id_col: str, base: int) -> DataFrame:

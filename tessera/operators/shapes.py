@@ -16,7 +16,7 @@ from tessera.functions import month_index
 SERIES = ["series_id", "native_frequency"]
 
 
-def _histories(panel: DataFrame, least: int) -> DataFrame:
+def monthly_histories(panel: DataFrame, least: int) -> DataFrame:
     """One row per series with ``least`` months or more: its months (years times 12 and months) and values in order."""
     day = F.to_date(F.col("month_key").cast("string"), "yyyyMMdd")
     month = F.struct(month_index(day).cast("int").alias("month"), "month_key", F.col("value").cast("double").alias("value"))
@@ -69,7 +69,7 @@ def level_shifts(panel: DataFrame, shortest: int = 12, penalty: float = 0.05) ->
                           for at, before, after in zip(ends[1:-1], levels, levels[1:])]
             yield pd.DataFrame(found, columns=[*SERIES, "month_key", "level_before", "level_after"])
 
-    return _histories(panel, 2 * shortest).mapInPandas(
+    return monthly_histories(panel, 2 * shortest).mapInPandas(
         find, "series_id string, native_frequency string, month_key int, level_before double, level_after double")
 
 
@@ -119,5 +119,5 @@ def seasonal_outliers(panel: DataFrame, least: int = 36, factor: float = 8.0) ->
                 found += [(row.series_id, row.native_frequency, int(row.month_key[i]), float(expected[i])) for i in odd]
             yield pd.DataFrame(found, columns=[*SERIES, "month_key", "expected_value"])
 
-    odd = _histories(panel, least).mapInPandas(find, "series_id string, native_frequency string, month_key int, expected_value double")
+    odd = monthly_histories(panel, least).mapInPandas(find, "series_id string, native_frequency string, month_key int, expected_value double")
     return panel.join(odd, [*SERIES, "month_key"]).select(*SERIES, "month_key", "value", "expected_value")

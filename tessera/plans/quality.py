@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import gaps, monthly, quality, shapes, standing
-from tessera.sources.tables import read_table
+from tessera.operators import factor, gaps, monthly, quality, shapes, standing
+from tessera.session import new_work_root
+from tessera.sources.tables import Warehouse, read_table
 
 #: Spot-check parameters used when none are given: the preset's rate series
 #: and their latest complete month in the packaged history.
@@ -160,3 +161,8 @@ def level_shifts(spark: SparkSession, root: str, shortest: int = 12, penalty: fl
 def seasonal_outliers(spark: SparkSession, root: str, factor: float = 8.0) -> DataFrame:
     """Monthly values that break with the trend and season of their series."""
     return shapes.seasonal_outliers(monthly_panel(spark, root), factor=factor)
+
+
+def common_factor(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly factor that explains most of the joint movement of all series; their weights are written."""
+    return factor.common_factor(monthly_panel(spark, root), Warehouse(spark, new_work_root(spark, "factor")))
