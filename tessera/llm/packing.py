@@ -8,34 +8,46 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tokens import word_encoder
 from tessera.llm.workspace import Workspace
+from tessera.operators.sizing import broadcast_if_small
 
-#: Pieces of one length that a task ranks at once.
-RANKED = 100_000
 
-
-def _cut(definition: str, end_id: int, capacity: int):
+def _cut(definition: str, end_id: int, capacity: int, with_ids: bool):
+    """Cut documents into pieces, and number those of each length within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition)
+        encoder, task, seen = word_encoder(definition), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        last, ids = "", np.array([end_id], "<u4")
         for batch in batches:
-            row, start, length, check = [], [], [], []
+            row, start, length, check, number, parts = [], [], [], [], [], []
             for i, text in enumerate(batch["text"].to_pylist()):
-                ids = np.append(encoder.ids(text or ""), np.array([end_id], "<u4")).astype("<u4", copy=False)
+                text = text or ""
+                if text != last:  # copies of a repeated document follow one another
+                    last, ids = text, np.append(encoder.ids(text), np.array([end_id], "<u4")).astype("<u4", copy=False)
                 for at in range(0, len(ids), capacity):
                     part = ids[at:at + capacity]
                     row.append(i)
                     start.append(at)
                     length.append(len(part))
                     check.append(crc32(part.tobytes()))
+                    number.append(seen[len(part)])
+                    seen[len(part)] += 1
+                    if with_ids:
+                        parts.append(part)
             start = np.array(start, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(row, pa.int64())), pa.array((start // capacity).astype(np.int32)),
-                 pa.array(start), pa.array(length, pa.int64()), pa.array(check, pa.int64())],
-                ["id", "piece", "start", "length", "ids_crc32"])
+            columns = {
+                "id": batch["id"].take(pa.array(row, pa.int64())), "piece": pa.array((start // capacity).astype(np.int32)),
+                "start": pa.array(start), "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(check, pa.int64()),
+                "task": pa.array(np.full(len(row), task, np.int32)), "number": pa.array(number, pa.int64())}
+            if with_ids:
+                ends = np.append(0, np.cumsum(length)).astype(np.int32)
+                values = np.concatenate(parts) if parts else np.zeros(0, "<u4")
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32)))
+            yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
@@ -88,13 +100,14 @@ def _place(runs: np.ndarray):
 
 
 def pack_documents(docs: DataFrame, definition: str, *, id_column: str = "doc_id", text_column: str = "text",
-                   capacity: int = 4096, end_id: int = 1) -> DataFrame:
+                   capacity: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Pack the tokens of all documents into as few sequences of ``capacity`` as best fit finds.
 
     Each document is its ids and then ``end_id``; only those longer than a
     sequence are cut. Returns a row for each piece: the id column, ``piece``,
     ``start`` (the document's ids before it), ``length``, ``ids_crc32`` (of the
-    ids as little-endian 32-bit values), ``sequence_id`` and ``offset``.
+    ids as little-endian 32-bit values), with ``with_ids`` the ``ids`` themselves,
+    ``sequence_id`` and ``offset``. A sequence is the ids of its pieces by offset.
 
     Null and empty texts are one ``end_id`` each. Repeated rows are packed each
     for itself.
@@ -103,18 +116,14 @@ def pack_documents(docs: DataFrame, definition: str, *, id_column: str = "doc_id
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     fields = f"id {kind}, piece int, start long, length long, ids_crc32 long"
-    pieces = work.save(rows.mapInArrow(_cut(definition, end_id, capacity), fields))
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    runs = best_fit(counts, capacity)
-
-    # Rank the pieces of a length in parts, so that a frequent length is no single task.
-    parts = -(-max(counts.values(), default=1) // RANKED)
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(parts)))
-    before = (dealt.groupBy("length", "part").agg(F.count("*").alias("n"))
-              .withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n"))
-              .drop("n"))
-    order = Window.partitionBy("length", "part").orderBy("id", "piece", "ids_crc32")
-    ranked = (dealt.withColumn("own", F.row_number().over(order)).join(before, ["length", "part"])
-              .select("id", "piece", "start", "length", "ids_crc32", (F.col("own") - 1 + F.col("before")).alias("rank")))
-    return (ranked.mapInArrow(_place(runs), f"{fields}, sequence_id long, offset long")
-            .withColumnRenamed("id", id_column))
+    ids = ", ids array<int>" if with_ids else ""
+    pieces = work.save(rows.mapInArrow(_cut(definition, end_id, capacity, with_ids), f"{fields}, task int, number long{ids}"))
+
+    # Pieces of a length are ranked by task and then by their number there, so they need not be moved for it.
+    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("length").orderBy("task"))
+    before = work.save(counts.select("length", "task", "n", (upto - F.col("n")).alias("before")))
+    runs = best_fit({r["length"]: r["n"] for r in before.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
+    ranked = pieces.join(broadcast_if_small(before.drop("n")), ["length", "task"]).select(
+        *(c for c in pieces.columns if c not in ("task", "number")), (F.col("number") + F.col("before")).alias("rank"))
+    return ranked.mapInArrow(_place(runs), f"{fields}{ids}, sequence_id long, offset long").withColumnRenamed("id", id_column)
