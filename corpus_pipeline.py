@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4096 tokens."""
-    return pack_documents(docs, read_definition(TOKENIZER))
+    """Pack the documents into sequences of 4096 tokens; each row holds the ids of a piece and its place."""
+    return pack_documents(docs, read_definition(TOKENIZER), with_ids=True)
 
 
 STAGES = [
