@@ -210,19 +210,23 @@ def score_texts(docs: DataFrame, training: Column, *, id_column: str = "doc_id",
     after = work.save(_look_up(pairs, by_place, by_place, rare, None, F.col("n").cast("double")).groupBy("first").agg(
         F.sum(kept).alias("kept"), F.sum(F.col("of_second") + ADDED).alias("followed")))
     left = F.greatest(1 - F.col("followed") / whole, F.lit(ADDED / whole))  # words never seen have not followed
-    backoff = F.log10(F.greatest(1 - F.col("kept") / F.col("n"), F.lit(1e-12)) / left)
-    rare = work.save(rare.join(after, F.col("word") == F.col("first")).select("word", "n", backoff.alias("backoff")))
+    # If all pairs after a word keep their whole count, half a count is taken off them together, or nothing else could follow.
+    share = F.least(F.col("kept"), F.col("n") - 0.5) / F.col("n")
+    backoff = F.log10((1 - share) / left)
+    rare = work.save(rare.join(after, F.col("word") == F.col("first")).select(
+        "word", "n", backoff.alias("backoff"), (F.log10(F.col("kept") / share) + backoff).alias("cost")))
     table = after.filter("first >= 0").select("first", "kept", left.alias("left")).toArrow()
     at, taken = table["first"].to_numpy(), table["kept"].to_numpy()
-    backoffs = np.zeros(len(counts))
-    backoffs[at] = np.log10(np.maximum(1 - taken / counts[at], 1e-12) / table["left"].to_numpy())
+    shares = np.minimum(taken, counts[at] - 0.5) / counts[at]
+    backoffs, spent = np.zeros(len(counts)), np.zeros(len(counts))
+    backoffs[at], spent[at] = np.log10((1 - shares) / table["left"].to_numpy()), np.log10(taken / shares)
 
     base = np.log10((counts + ADDED) / whole)
-    costs = context.broadcast(np.log10(np.maximum(counts, 1)) + backoffs), context.broadcast(base)
+    costs = context.broadcast(spent + backoffs), context.broadcast(base)
     rare_base = F.log10((F.col("n") + ADDED) / whole)
 
     def gains(some: DataFrame) -> DataFrame:
-        return _look_up(some, *costs, rare, F.log10("n") + F.col("backoff"), rare_base).select(
+        return _look_up(some, *costs, rare, F.col("cost"), rare_base).select(
             "key", (F.log10(kept) - F.col("of_first") - F.col("of_second")).alias("gain"))
 
     often = (F.col("key") >= 0) & (F.col("n") >= PAIR_SHARE * total)
