@@ -12,17 +12,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import word_encoder
+from tessera.llm.tokens import WordEncoder, word_encoder
 from tessera.llm.workspace import Workspace
 from tessera.operators.sizing import broadcast_if_small
 
+#: Documents whose tokens a task holds at once.
+ROWS = 512
+
 
 def _cut(definition: str, end_id: int, capacity: int, with_ids: bool):
     """Cut documents into pieces, and number those of each length within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = word_encoder(definition), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        # Tasks that also hold ids forget their words when they end, which leaves memory to the next job of the process.
+        encoder = WordEncoder(definition) if with_ids else word_encoder(definition)
+        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         last, ids = "", np.array([end_id], "<u4")
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             row, start, length, check, number, parts = [], [], [], [], [], []
             for i, text in enumerate(batch["text"].to_pylist()):
                 text = text or ""
