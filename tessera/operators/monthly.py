@@ -47,27 +47,44 @@ def monthly_measures(obs: DataFrame, spec: MartSpec = PRESET, strict: bool = Fal
     difference of the exact means, rounded once. A measure too large for its
     type is null, or fails the query if ``strict``.
     """
-    valid = valid_observations(obs).select(
-        "series_id",
-        F.col("observation_value").alias("v"),
-        month_end("observation_date").alias("month_end"),
-    )
+    return measures_of_sums(month_sums(obs, spec), spec, strict)
+
+
+def month_sums(obs: DataFrame, spec: MartSpec = PRESET, *by: str) -> DataFrame:
+    """What the monthly measures are made of: per month end, each measure's sum and count, or its maximum.
+
+    With further columns ``by`` there is one row for each of their values. Such
+    rows can be stored and added up later.
+    """
+    value = F.col("observation_value")
     aggs = []
     for m in spec.measures:
-        picked = F.when(F.col("series_id") == F.lit(m.series_id), F.col("v"))
+        picked = F.when(F.col("series_id") == F.lit(m.series_id), value)
         if m.rule == "mean":
-            aggs.append(exact_mean(picked).alias(f"_exact_{m.column}"))
+            aggs += [F.sum(picked).alias(f"sum_{m.column}"), F.count(picked).alias(f"count_{m.column}")]
         elif m.rule == "max":
-            aggs.append(F.max(picked).alias(f"_exact_{m.column}"))
+            aggs.append(F.max(picked).alias(f"max_{m.column}"))
         else:
             raise ValueError(f"unknown monthly rule {m.rule!r}")
-    rolled = valid.groupBy("month_end").agg(*aggs)
+    return valid_observations(obs).groupBy(*by, month_end("observation_date").alias("month_end")).agg(*aggs)
 
-    cols = {m.column: _fitted(F.col(f"_exact_{m.column}"), m.dtype, m.column, strict) for m in spec.measures}
+
+def added_sums(sums: DataFrame) -> DataFrame:
+    """One row per month end from rows of :func:`month_sums` that cover different observations."""
+    types = {f.name: f.dataType for f in sums.schema.fields}
+    return sums.groupBy("month_end").agg(*(
+        (F.max(c) if c.startswith("max_") else F.sum(c)).cast(types[c]).alias(c)
+        for c in sums.columns if c.startswith(("sum_", "count_", "max_"))))
+
+
+def measures_of_sums(sums: DataFrame, spec: MartSpec = PRESET, strict: bool = False) -> DataFrame:
+    """The wide monthly table from one row of sums per month end."""
+    exact = {m.column: F.try_divide(F.col(f"sum_{m.column}"), F.col(f"count_{m.column}")) if m.rule == "mean"
+             else F.col(f"max_{m.column}") for m in spec.measures}
+    cols = {m.column: _fitted(exact[m.column], m.dtype, m.column, strict) for m in spec.measures}
     sp = spec.spread
-    cols[sp.column] = _fitted(
-        F.col(f"_exact_{sp.long_leg}") - F.col(f"_exact_{sp.short_leg}"), sp.dtype, sp.column, strict)
-    return rolled.select(
+    cols[sp.column] = _fitted(exact[sp.long_leg] - exact[sp.short_leg], sp.dtype, sp.column, strict)
+    return sums.select(
         month_key("month_end").alias("month_key"),
         *[cols[c].alias(c) for c in spec.column_order],
     )

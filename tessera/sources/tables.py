@@ -18,6 +18,7 @@ buckets that have not been replaced yet.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,8 @@ _GEN = re.compile(r"^g(\d{6,})\.(base|append|part)(?:\.(.+))?$")
 
 #: Parts of each period, by a hash of the series, and parts of the run status. Like the periods, they belong to the stored format.
 GROUPS, STATUS_PARTS = 4, 64
+#: Buckets of observations: 86 periods in ``GROUPS`` parts.
+BUCKETS = 86 * GROUPS
 _LAYOUT = "bucket"
 
 
@@ -39,7 +42,7 @@ def _bucket(name: str) -> Column | None:
     Observations, and what streams keep about them, go by date and series: years
     from 2000 on and earlier decades, each in ``GROUPS`` parts. Dates before 1940
     count to the first decade, those after 2079 to the last year, and rows without
-    a date to the first decade too, so there are 344 buckets at most.
+    a date to the first decade too, so there are ``BUCKETS`` at most.
     """
     if name == "run_status":
         return F.pmod(F.xxhash64("pipeline_name", "run_id"), F.lit(STATUS_PARTS)).cast("int")
@@ -142,10 +145,32 @@ class Warehouse:
                 whole.append(path)
         return buckets, whole, replaced
 
+    def with_bucket(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """``rows`` of ``name`` with the number of their bucket."""
+        return rows.withColumn(column, _bucket(name))
+
     def buckets_of(self, name: str, rows: DataFrame) -> list[int]:
         """The buckets of ``name`` that ``rows`` belong to."""
         return sorted(r[0] for r in rows.select(_bucket(name)).distinct().collect())
 
+    def bucket_versions(self, name: str) -> dict[int, str]:
+        """For every bucket that may hold rows of ``name``, a text that changes whenever its rows may have changed.
+
+        It names the folders the bucket is read from. Those of the warehouse never
+        change; of files from elsewhere, size and time of change are named too.
+        """
+        found, whole, replaced = self._buckets(name)
+        files = []
+        for path in whole:
+            fs, p = _fs(self.spark, path)
+            files += sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(p))
+        versions = {i: list(folders) for i, folders in found.items()}
+        if whole:
+            for i in range(BUCKETS):
+                if i not in replaced:
+                    versions.setdefault(i, []).extend(files)
+        return {i: hashlib.sha256("\n".join(v).encode()).hexdigest() for i, v in versions.items()}
+
     def paths(self, name: str, buckets: list[int] | None = None) -> list[str]:
         """Committed folders making up the current state of ``name``, or of some of its buckets."""
         if _bucket(name) is None:
