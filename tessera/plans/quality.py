@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import factor, gaps, monthly, quality, shapes, standing
+from tessera.operators import alike, factor, gaps, monthly, quality, shapes, standing
 from tessera.session import new_work_root
 from tessera.sources.tables import Warehouse, read_table
 
@@ -166,3 +166,9 @@ def seasonal_outliers(spark: SparkSession, root: str, factor: float = 8.0) -> Da
 def common_factor(spark: SparkSession, root: str) -> DataFrame:
     """The monthly factor that explains most of the joint movement of all series; their weights are written."""
     return factor.common_factor(monthly_panel(spark, root), Warehouse(spark, new_work_root(spark, "factor")))
+
+
+def series_that_move_together(spark: SparkSession, root: str, least: int = 60, limit: float = 0.7) -> DataFrame:
+    """Pairs of series whose monthly values correlate by ``limit`` or more over ``least`` shared months or more."""
+    wh = Warehouse(spark, new_work_root(spark, "alike"))
+    return alike.series_that_move_together(monthly_panel(spark, root), wh, least, limit)
