@@ -77,8 +77,11 @@ class RunAligner:
         """Ids and ends in bytes by both tokenizers; None if the second changes the text."""
         # The fast encoder fails on very long white space.
         first = self._first.encode_ordinary(text) if len(text) < 4 * _BATCH else self._slow.encode(text, add_special_tokens=False).ids
-        # The second puts a blank before every text. It stands for our own, or is a token by itself before a line feed.
-        second = self._second.encode(text[1:]) if text[0] == " " else self._second.encode(text)[1:]
+        # The second puts a blank before every text but an empty one. It stands for our own, or is a token by itself before a line feed.
+        if text == " ":  # the last blank of a text
+            second = [self._second.piece_to_id("▁")]
+        else:
+            second = self._second.encode(text[1:]) if text[0] == " " else self._second.encode(text)[1:]
         parts = [self._second_bytes[i] for i in second]
         if b"".join(parts) != text.encode():
             return None

@@ -33,7 +33,7 @@ def rows():
     out = [(i, "\n".join(r.choice((str.upper, str, lambda x: f" \t{x}\r"))(r.choice(lines)) for _ in range(r.randint(1, 12))),
             r.choice(("en", "de")), r.choice(("s1", "s2", "S", "é"))) for i in range(60)]
     strange = ["", None, "\n", " ", "  two  blanks \n and\n\n\tmore \n", "a\0b c\n\0", "▁x under ▁", "<|endoftext|> <s> </s>", "日本語 テキスト。　x",
-               "don't we'll\xa0\xa0x  😀", "x" * 3000, "\n " * 50_000 + "a b", "\nab", "tail  ", "{\r\n\t x}\r", "é é ﬁ"]
+               "don't we'll\xa0\xa0x  😀", "x" * 3000, "\n " * 50_000 + "a b", "\nab", "tail  ", "tail ", "{\r\n\t x}\r", "é é ﬁ"]
     out += [(100 + i, t, None if i % 2 else "en", None if i % 3 else "s1") for i, t in enumerate(strange)]
     return out + [(7, out[7][1], "en", "s1"), (None, out[8][1], "fr", "lone"), (None, out[8][1], "fr", "lone")]
 
