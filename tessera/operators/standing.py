@@ -14,30 +14,30 @@ MAX_AGE = {"D": 7, "M": 62, "Q": 184}
 def known_on_date(panel: DataFrame, max_age: dict[str, int] = MAX_AGE) -> DataFrame:
     """For every business day and entity, the newest value of each series within its age limit.
 
-    Days run from the entity's first valid observation to its last. A value holds
-    from its date until the next one of its series or until it is too old, so each
-    is repeated for its own days only and nothing is compared with anything else.
-    The work is dealt by entity and series, whose rows are one for each day at most
-    once repeats are gone; an entity with many series is spread over many tasks.
+    Days run from the entity's first valid observation to its last. From each
+    observation to the next one of its series the same values are known: the latest
+    of every frequency. So the days between the two follow from that one row, and
+    nothing is compared or sorted once there is a row for each day. The work is dealt
+    by entity and series; an entity with many series is spread over many tasks.
 
     Rows of frequencies without a limit are left out. Of several values of a day
     the greatest counts.
     """
     own = ["entity_id", "series_id"]
-    limit = F.create_map(*(F.lit(x) for pair in max_age.items() for x in pair))
     valid = valid_observations(panel).filter(F.col("native_frequency").isin(*max_age))
-    daily = valid.groupBy(*own, "native_frequency", "observation_date").agg(F.max("observation_value").alias("observation_value"))
-    span = valid.groupBy("entity_id").agg(F.min("observation_date").alias("first"), F.max("observation_date").alias("last"))
-    # One shuffle serves the window and the last aggregation.
-    held = daily.join(span, "entity_id").repartition(*own)
-    following = F.lead("observation_date").over(Window.partitionBy(*own, "native_frequency").orderBy("observation_date"))
-    until = F.least(F.date_sub(following, 1), F.date_add("observation_date", limit[F.col("native_frequency")]), F.col("last"))
-    days = held.withColumn("until", until).select(
-        *own, F.explode(F.sequence("observation_date", "until")).alias("as_of_date"), "observation_date", "observation_value") \
-        .filter(F.weekday("as_of_date") < 5)
-    # Series reported at two frequencies can have two values on a day.
-    newest = days.groupBy(*own, "as_of_date").agg(
-        F.max("observation_date").alias("observation_date"),
-        F.max_by("observation_value", F.struct("observation_date", "observation_value")).alias("observation_value"))
-    return newest.select("entity_id", "as_of_date", "series_id", "observation_value", "observation_date",
-                         F.date_diff("as_of_date", "observation_date").alias("age_days"))
+    last = valid.groupBy("entity_id").agg(F.max("observation_date").alias("last"))
+    dealt = valid.join(last, "entity_id").repartition(*own)
+    in_order = Window.partitionBy(*own).orderBy("observation_date", "observation_value")
+    value = F.struct("observation_date", "observation_value")
+    latest = [F.last(F.when(F.col("native_frequency") == f, value), ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, 0)).alias(f"latest_{i}") for i, f in enumerate(max_age)]
+    following = F.date_sub(F.lead("observation_date").over(in_order), 1)
+    until = F.least(following, F.date_add("observation_date", max(max_age.values())), F.col("last"))
+    # Only the greatest value of a day is followed by a later date.
+    days = dealt.select(*own, "observation_date", *latest, until.alias("until")).filter(F.col("until") >= F.col("observation_date")) \
+        .withColumn("as_of_date", F.explode(F.sequence("observation_date", "until"))).filter(F.weekday("as_of_date") < 5)
+    counting = [F.when(F.date_diff("as_of_date", f"latest_{i}.observation_date") <= limit, F.col(f"latest_{i}"))
+                for i, limit in enumerate(max_age.values())]
+    newest = days.select(*own, "as_of_date", F.greatest(*counting, F.lit(None)).alias("newest")).filter(F.col("newest").isNotNull())
+    return newest.select("entity_id", "as_of_date", "series_id", "newest.observation_value", "newest.observation_date",
+                         F.date_diff("as_of_date", "newest.observation_date").alias("age_days"))

@@ -11,6 +11,7 @@ import pytest
 
 from tessera.operators import shapes
 from tessera.operators.standing import known_on_date
+from tessera.sources.schemas import PANEL_OBSERVATIONS
 
 PANEL = "series_id string, native_frequency string, month_key int, value decimal(18,6), n_points long"
 
@@ -110,3 +111,9 @@ def test_known_on_date(spark):
                     expected.append((entity, at, series, max(known)[1], max(known)[0], (at - max(known)[0]).days))
             at += dt.timedelta(days=1)
     assert sorted(map(tuple, known_on_date(panel).collect())) == sorted(expected)
+
+
+def test_known_values_are_not_sorted_by_day(spark):
+    plan = known_on_date(spark.createDataFrame([], PANEL_OBSERVATIONS))._jdf.queryExecution().executedPlan().toString()
+    days = plan.split("Generate explode", 1)
+    assert len(days) == 2 and "Sort" not in days[0] and "Aggregate" not in days[0]
