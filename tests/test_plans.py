@@ -1,6 +1,10 @@
 """Physical plans keep filters and column pruning at the Parquet scan."""
 
+import pytest
+
+from tessera.operators import silver as steps
 from tessera.plans import gold, quality, silver
+from tessera.sources.schemas import OBSERVATIONS
 
 
 def _plan(df):
@@ -23,3 +27,26 @@ def test_series_slice_pushes_date_bounds(spark, sf01):
 def test_revisions_deal_elements_by_key_once(spark, sf01):
     plan = _plan(silver.observation_revisions(spark, sf01))
     assert plan.count("Arguments: hashpartitioning(series_id") == 1
+
+
+STAGED = ("series_id string, observation_date date, observation_value decimal(18,6), is_missing boolean, native_frequency string, "
+          "run_id string, raw_id long, position int, first_ingestion_ts_utc timestamp_ntz")
+ELEMENTS = "run_id string, raw_id long, valid_json boolean, has_bad_date boolean, observation_date date"
+
+
+def _map_side(df):
+    """The part of the plan that runs on the rows as they are read, before any are dealt."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan
+    return plan.rsplit("Exchange", 1)[1]
+
+
+@pytest.mark.parametrize("step", (
+    steps.latest_versions, steps.winners,
+    lambda staged: steps.observation_changes(staged.sparkSession.createDataFrame([], OBSERVATIONS), steps.winners(staged))))
+def test_whole_rows_are_dealt_by_key_before_they_are_sorted(spark, step):
+    assert "Aggregate" not in _map_side(step(spark.createDataFrame([], STAGED)))
+
+
+def test_faults_are_found_without_sorting_elements(spark):
+    assert "SortAggregate" not in _map_side(steps.run_faults(spark.createDataFrame([], ELEMENTS)))
