@@ -3,95 +3,162 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.words import mix, row_slices, text_bytes, word_hashes
 from tessera.llm.workspace import Workspace
 
-#: Every task gets the words and pairs that are at least this frequent, so there are at most a million and five
-#: million. A join looks up all others, which are no hot keys. The shares change the speed only.
-WORD_SHARE = 1e-6
-PAIR_SHARE = 2e-7
+#: Bytes of text that form a block. A block asks once for each of its words and pairs.
+BLOCK = 1 << 23
+#: Tokens for each part of the words and pairs; a task adds up one part at a time.
+PART = 1 << 20
+#: The pairs of a first word with at least this share of all tokens are dealt to several parts, each of which
+#: gets about the second share of all pairs. The shares change the speed only.
+WORD_SHARE = 0.005
+PAIR_SHARE = 0.001
 #: Added to every word's count; one more word stands for all that were never seen.
 ADDED = 0.1
 #: Pairs seen more often than this keep their whole count.
 DISCOUNTED = 5
 
-_END = 0  # place of the end of a text, which also precedes its first word; frequent words follow
-_HASHED = np.int64(-1 << 63)  # marks the hashes of rarer words and their pairs, so that no place equals them
-_BITS = 21
-_TALLIED = 1 << 21
+_END = np.uint64(0)  # stands for the end of a text, which also precedes its first word
+_LOW = (1 << 32) - 1
+_MOST_PARTS = 64  # for one first word
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    raw, ends = text_bytes(batch["text"])
-    for lo, hi in row_slices(ends, 1 << 22):
-        yield lo, hi, *word_hashes(raw[ends[lo]:ends[hi]], ends[lo:hi + 1] - ends[lo])
+def pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers from 0 on, byte by byte: first the lowest byte of each."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return bytes([width]) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _tally(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Count values, and pass the counts on whenever many have gathered."""
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+def unpack(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers that :func:`pack` was given."""
+    out = np.zeros((n, 8), np.uint8)
+    out[:, :data[0]] = np.frombuffer(pa.decompress(data[1:], n * data[0], "zstd"), np.uint8).reshape(data[0], n).T
+    return out.view("<i8").ravel()
 
-    def gathered() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
-    for part in parts:
-        new, times = np.unique(part, return_counts=True)
-        keys, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
-        counts = np.bincount(where, np.concatenate([counts, times]), len(keys)).astype(np.int64)
-        if len(keys) > _TALLIED:
-            yield gathered()
-            keys, counts = keys[:0], counts[:0]
-    yield gathered()
+def _sorted(steps: bytes, n: int) -> np.ndarray:
+    """The ``n`` sorted hashes whose differences were packed."""
+    return np.cumsum(unpack(steps, n).view(np.uint64))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _tally(words.view(np.int64) for batch in batches for _, _, words, _ in _slices(batch))
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather texts in blocks that list their distinct words, and each text as places in that list."""
+    block = (context.partitionId() if (context := TaskContext.get()) else 0) << 32
+    for batch in batches:
+        raw, ends = text_bytes(batch["text"])
+        for lo, hi in row_slices(ends, BLOCK):
+            words, at = word_hashes(raw[ends[lo]:ends[hi]], ends[lo:hi + 1] - ends[lo])
+            words, tokens = np.unique(np.insert(words, at[1:], _END), return_inverse=True)
+            sizes, learned = np.diff(at) + 1, batch["learned"].slice(lo, hi - lo).to_numpy(zero_copy_only=False)
+            times = np.bincount(tokens[np.repeat(learned, sizes)], minlength=len(words))
+            yield pa.RecordBatch.from_pydict({
+                "block": [block], "ids": pa.ListArray.from_arrays(pa.array([0, hi - lo], pa.int32()), batch["id"].slice(lo, hi - lo)),
+                "sizes": pa.array([sizes]), "learned": pa.array([learned]), "n_words": [len(words)], "n_learned": [int(times.sum())],
+                "words": [pack(np.diff(words, prepend=_END))], "times": [pack(times)], "tokens": [pack(tokens)]})
+            block += 1
 
 
-def _codes(words: np.ndarray, at: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The places of frequent words and the marked hashes of others, with the end of each text after its last."""
-    words = words.view(np.int64)
-    own = words | _HASHED
-    if len(known):
-        found = np.minimum(np.searchsorted(known, words), len(known) - 1)
-        own = np.where(known[found] == words, found + 1, own)
-    return np.insert(own, at[1:], _END)
+def _cuts(part: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """The parts that occur in sorted ``part``, and where each begins and ends."""
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    return zip(part[first].tolist(), first.tolist(), [*first[1:].tolist(), len(part)])
 
 
-def _pairs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each word, and a key for both: their places, or a marked hash."""
-    first = np.append(_END, codes[:-1])
-    hashed = mix(first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + codes.view(np.uint64)).view(np.int64) | _HASHED
-    return first, np.where((first | codes) < 0, hashed, first << _BITS | codes)
+def _ask_words(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, times = _sorted(row["words"], row["n_words"]), unpack(row["times"], row["n_words"])
+                part = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                asked = [(p, row["block"], b - a, pack(np.diff(words[a:b], prepend=_END)), pack(times[a:b])) for p, a, b in _cuts(part)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*asked))], ["part", "block", "n", "words", "times"])
+    return run
+
+
+def _count_words(parts: int):
+    """Number the words of a part, and tell each block the numbers and counts of its own."""
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        part, ends = rows[0]["part"], np.cumsum([r["n"] for r in rows])[:-1]
+        words, where = np.unique(np.concatenate([_sorted(r["words"], r["n"]) for r in rows]), return_inverse=True)
+        counts = np.bincount(where, np.concatenate([unpack(r["times"], r["n"]) for r in rows])).astype(np.int64)
+        own = np.split(where, ends)
+        return pa.table({
+            "block": table["block"], "part": table["part"], "numbers": [pack(w * parts + part) for w in own],
+            "counts": [pack(counts[w]) for w in own], "n": table["n"], "distinct": [int((counts > 0).sum())] + [0] * (len(rows) - 1)})
+    return run
 
 
-def _count_pairs(known: np.ndarray):
-    """Count pairs. Those of two frequent words have both in their key; the others name them."""
+class _Pairs:
+    """The distinct pairs of a block, in the order in which it asks for them."""
+
+    def __init__(self, row: dict, total: int, parts: int):
+        answers = row["answers"]
+        self.numbers, self.counts = (np.concatenate([unpack(a[c], a["n"]) for a in answers]) for c in ("numbers", "counts"))
+        self.sizes = np.array(row["sizes"])
+        self.tokens = unpack(row["tokens"], int(self.sizes.sum()))
+        # Sorted by second words, whose numbers and counts then come in runs, which compress well.
+        pairs, self.of_token = np.unique(self.tokens << 32 | np.append(0, self.tokens[:-1]), return_inverse=True)
+        self.n, first, second = len(pairs), pairs & _LOW, pairs >> 32
+
+        # Each part that may hold pairs of a frequent first word is asked for that word, too, by a pair that never occurs.
+        spread = np.where(self.counts >= WORD_SHARE * total, self.counts / max(PAIR_SHARE * total, 1), 1)
+        spread = np.clip(spread, 1, min(parts, _MOST_PARTS)).astype(np.int64)
+        often = np.flatnonzero(spread > 1)
+        more = np.repeat(often, spread[often])
+        nth = np.arange(len(more)) - np.repeat(np.cumsum(spread[often]) - spread[often], spread[often])
+        by_word = (mix(self.numbers.astype(np.uint64) + np.uint64(1)) >> np.uint64(2)).astype(np.int64)
+        first, nth = np.append(first, more), np.append(by_word[second] % spread[first], nth)
+        part = (by_word[first] // _MOST_PARTS + nth) % parts
+        self.order = np.argsort(part, kind="stable")
+        self.part, self.first = part[self.order], first[self.order]
+        self.second = np.append(self.numbers[second], np.full(len(more), _LOW))[self.order]
+        self.follows = np.append(self.counts[second], np.zeros(len(more), np.int64))[self.order]
+
+
+def _ask_pairs(total: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 4
         for batch in batches:
-            for _, _, words, at in _slices(batch):
-                second = _codes(words, at, known)
-                first, key = _pairs(second)
-                key, where, times = np.unique(key, return_index=True, return_counts=True)
-                new = [key, np.where(key < 0, first[where], 0), np.where(key < 0, second[where], 0), times]
-                key, first, second, times = map(np.concatenate, zip(held, new))
-                key, where, back = np.unique(key, return_index=True, return_inverse=True)
-                held = [key, first[where], second[where], np.bincount(back, times, len(key)).astype(np.int64)]
-                if len(key) > _TALLIED:
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, held)], ["key", "first", "second", "n"])
-                    held = [x[:0] for x in held]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, held)], ["key", "first", "second", "n"])
+            for row in batch.to_pylist():
+                pairs = _Pairs(row, total, parts)
+                learned = np.repeat(np.array(row["learned"], bool), pairs.sizes)
+                times = np.bincount(pairs.of_token[learned], minlength=len(pairs.order))[pairs.order]
+                columns = pairs.numbers[pairs.first], pairs.second, pairs.follows, times
+                asked = [(p, row["block"], b - a, *(pack(x[a:b]) for x in columns)) for p, a, b in _cuts(pairs.part)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*asked))], ["part", "block", "n", "first", "second", "follows", "times"])
     return run
 
 
+def _count_pairs(table: pa.Table) -> pa.Table:
+    """Tell each block how often its pairs occur, and of each first word how many pairs occur once, twice and so on.
+
+    The last figure of a first word is ten times the smoothed counts of all words
+    that follow it.
+    """
+    rows = table.to_pylist()
+    first, second, follows, times = (np.concatenate([unpack(r[c], r["n"]) for r in rows]) for c in ("first", "second", "follows", "times"))
+    pairs, at, where = np.unique(first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64), return_index=True, return_inverse=True)
+    counts = np.bincount(where, times).astype(np.int64)
+    words, of_pair = np.unique(first[at], return_inverse=True)
+    figures = [np.bincount(of_pair, counts == r) for r in range(1, DISCOUNTED + 1)]
+    figures = np.stack([*figures, np.bincount(of_pair, np.where(counts > 0, 10 * follows[at] + round(10 * ADDED), 0))]).astype(np.int64)
+    ends = np.cumsum([r["n"] for r in rows])[:-1]
+    often = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 2)[:DISCOUNTED + 2].tolist()
+    return pa.table({
+        "block": table["block"], "part": table["part"], "n": table["n"], "counts": [pack(counts[w]) for w in np.split(where, ends)],
+        "figures": [pack(figures[:, np.searchsorted(words, np.unique(f))].ravel()) for f in np.split(first, ends)],
+        "often": pa.array([often] + [[0] * len(often)] * (len(rows) - 1), pa.list_(pa.int64()))})
+
+
 def discounts(times: dict[int, int]) -> np.ndarray:
     """Good-Turing factors for counts from 0 to ``DISCOUNTED``, from how many pairs have each count.
 
@@ -106,68 +173,40 @@ def discounts(times: dict[int, int]) -> np.ndarray:
     return factors
 
 
-@dataclass
-class Frequent:
-    """What every task knows: frequent words by place, and frequent pairs of them."""
-
-    known: np.ndarray  # sorted hashes
-    base: np.ndarray  # log10 probability by place, without regard to the word before
-    backoff: np.ndarray  # log10 weight by place of the word before
-    pairs: np.ndarray  # sorted keys
-    gains: np.ndarray  # log10 probability of each pair over that by backoff
-    unseen: float  # log10 probability of a word that was never seen
-
-    def sums(self, codes: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Sums for each text as if all else was unseen, and which words and pairs are still to be looked up."""
-        place, rare = np.maximum(codes, 0), codes < 0
-        base = np.where(rare, self.unseen, self.base[place])
-        _, keys = _pairs(codes)
-        gain, looked_up = np.zeros(len(keys)), np.zeros(len(keys), bool)
-        if len(self.pairs):
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            looked_up = self.pairs[at] == keys
-            gain = np.where(looked_up, self.gains[at], 0.0)
-        model = base + np.where(rare, 0.0, self.backoff[place]) + gain
-        wanted = np.stack([codes, keys], axis=1), np.stack([rare, ~looked_up], axis=1)
-        return [np.add.reduceat(x, starts) for x in ((~rare).astype(np.int64), base, model)], *wanted
-
-
-def _score(model: Frequent):
+def _score(total: int, distinct: int, parts: int, factors: np.ndarray):
+    whole = total + ADDED * (distinct + 1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, words, at in _slices(batch):
-                starts = at[:-1] + np.arange(hi - lo)
-                sums, keys, wanted = model.sums(_codes(words, at, model.known), starts)
-                ends = np.append(0, np.cumsum(np.add.reduceat(wanted.sum(axis=1), starts)))
-                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys[wanted]))
+            for i, row in enumerate(batch.drop_columns(["ids"]).to_pylist()):
+                pairs = _Pairs(row, total, parts)
+                n, figures = pairs.counts, np.zeros((DISCOUNTED + 1, len(pairs.counts)), np.int64)
+                times = np.zeros(len(pairs.order), np.int64)
+                for (_, a, b), answer in zip(_cuts(pairs.part), row["pairs"], strict=True):
+                    times[pairs.order[a:b]] = unpack(answer["counts"], b - a)
+                    _, at = np.unique(pairs.numbers[pairs.first[a:b]], return_index=True)
+                    figures[:, pairs.first[a:b][at]] += unpack(answer["figures"], len(figures) * len(at)).reshape(len(figures), -1)
+
+                # A word is followed as often as it occurs.
+                taken = np.arange(1, DISCOUNTED + 1) * (1 - factors[1:])
+                kept = np.where(n > 0, n - taken @ figures[:-1], 1)
+                # If all pairs after a word keep their whole count, half a count is taken off them together, or nothing else could follow.
+                share = np.where(n > 0, np.minimum(kept, n - 0.5) / np.maximum(n, 1), 0)
+                left = np.maximum(1 - figures[-1] / 10 / whole, ADDED / whole)  # words never seen have not followed
+                backoff, base = np.log10((1 - share) / left), np.log10((n + ADDED) / whole)
+                times, first, second = times[:pairs.n], np.zeros(pairs.n, np.int64), np.zeros(pairs.n, np.int64)
+                first[pairs.of_token], second[pairs.of_token] = np.append(0, pairs.tokens[:-1]), pairs.tokens
+                own = times * factors[np.where(times > DISCOUNTED, 0, times)] * share[first] / kept[first]
+                model = np.where(times > 0, np.log10(np.where(times > 0, own, 1)), base[second] + backoff[first])
+                starts = np.cumsum(pairs.sizes) - pairs.sizes
+                known, plain, score = (np.add.reduceat(x, starts) for x in (
+                    (n > 0).astype(np.int64)[pairs.tokens], base[pairs.tokens], model[pairs.of_token]))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(lo, hi - lo).columns[:-1], pa.array(np.diff(at) + 1), *map(pa.array, sums), lists],
-                    [*batch.schema.names[:-1], "n_tokens", "n_known", "base", "model", "wanted"])
+                    [batch["ids"].slice(i, 1).flatten(), *map(pa.array, (pairs.sizes, known, np.full(len(known), total), plain, score))],
+                    ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
 
 
-def _look_up(pairs: DataFrame, of_first, of_second, rare: DataFrame, rare_first: Column | None, rare_second: Column) -> DataFrame:
-    """Name the first word of every pair, and add a value of each of its words.
-
-    Those of frequent words are broadcast arrays by place, those of the others
-    columns of ``rare``. Without ``rare_first`` only second words are looked up.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key, first, second = (batch[c].to_numpy() for c in ("key", "first", "second"))
-            first, second = np.where(key < 0, first, key >> _BITS), np.where(key < 0, second, key & ((1 << _BITS) - 1))
-            values = [pa.array(sent.value[np.maximum(x, 0)].astype(float), mask=x < 0) for sent, x in ((of_first, first), (of_second, second))]
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(first), pa.array(second), batch["n"], *values],
-                                             ["key", "first", "second", "n", "of_first", "of_second"])
-
-    full = pairs.mapInArrow(run, "key long, first long, second long, n long, of_first double, of_second double")
-    for word, value in (("first", rare_first), ("second", rare_second)):
-        if value is not None:
-            others = full.filter(F.col(word) < 0).drop(f"of_{word}").join(rare.select(F.col("word").alias(word), value.alias(f"of_{word}")), word)
-            full = full.filter(F.col(word) >= 0).unionByName(others)
-    return full
-
-
 def score_texts(docs: DataFrame, training: Column, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text with a model of the rows that ``training`` selects.
 
@@ -179,76 +218,36 @@ def score_texts(docs: DataFrame, training: Column, *, id_column: str = "doc_id",
     A word's probability comes from its pair with the word before, discounted by
     Good-Turing, or else from its own count times the backoff weight of the word
     before. All words and pairs count, however rare, and the probabilities after
-    any word add up to one. Their tables are partitioned and joined with what
-    occurs in the texts; only frequent entries are also sent to every task, which
-    spares them the join.
+    any word add up to one. Texts are handled in blocks. Each block sends its
+    distinct words, and then its distinct pairs, to the parts of the model that
+    count them, and gets the counts of the whole corpus back.
 
     Null and empty texts consist of their end. Repeated rows count and score each
     for itself. With no training rows all words are alike.
     """
     work = Workspace(docs.sparkSession, "language-model")
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    learned = docs.filter(F.coalesce(training, F.lit(False))).select(text.alias("text"))
-    words = work.save(learned.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    texts = learned.count()
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    total, distinct = size["n"] + texts, size["v"] + (texts > 0)
-    whole = total + ADDED * (distinct + 1)
-    table = words.filter(F.col("n") >= WORD_SHARE * total).orderBy("key").toArrow()
-    known, counts = table["key"].to_numpy(), np.append(texts, table["n"].to_numpy())
-    rare = words.filter(F.col("n") < WORD_SHARE * total).select(F.col("key").bitwiseOR(F.lit(int(_HASHED))).alias("word"), "n")
-
-    pairs = work.save(learned.mapInArrow(_count_pairs(known), "key long, first long, second long, n long").groupBy("key").agg(
-        F.any_value("first").alias("first"), F.any_value("second").alias("second"), F.sum("n").alias("n")))
-    times = {r["n"]: r["count"] for r in pairs.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
-    factors = F.array(*map(F.lit, discounts(times).tolist()))
-    kept = F.col("n") * F.get(factors, F.when(F.col("n") > DISCOUNTED, 0).otherwise(F.col("n")).cast("int"))
-
-    # A word is followed as often as it occurs.
-    context = docs.sparkSession.sparkContext
-    by_place = context.broadcast(counts)
-    after = work.save(_look_up(pairs, by_place, by_place, rare, None, F.col("n").cast("double")).groupBy("first").agg(
-        F.sum(kept).alias("kept"), F.sum(F.col("of_second") + ADDED).alias("followed")))
-    left = F.greatest(1 - F.col("followed") / whole, F.lit(ADDED / whole))  # words never seen have not followed
-    # If all pairs after a word keep their whole count, half a count is taken off them together, or nothing else could follow.
-    share = F.least(F.col("kept"), F.col("n") - 0.5) / F.col("n")
-    backoff = F.log10((1 - share) / left)
-    rare = work.save(rare.join(after, F.col("word") == F.col("first")).select(
-        "word", "n", backoff.alias("backoff"), (F.log10(F.col("kept") / share) + backoff).alias("cost")))
-    table = after.filter("first >= 0").select("first", "kept", left.alias("left")).toArrow()
-    at, taken = table["first"].to_numpy(), table["kept"].to_numpy()
-    shares = np.minimum(taken, counts[at] - 0.5) / counts[at]
-    backoffs, spent = np.zeros(len(counts)), np.zeros(len(counts))
-    backoffs[at], spent[at] = np.log10((1 - shares) / table["left"].to_numpy()), np.log10(taken / shares)
-
-    base = np.log10((counts + ADDED) / whole)
-    costs = context.broadcast(spent + backoffs), context.broadcast(base)
-    rare_base = F.log10((F.col("n") + ADDED) / whole)
-
-    def gains(some: DataFrame) -> DataFrame:
-        return _look_up(some, *costs, rare, F.col("cost"), rare_base).select(
-            "key", (F.log10(kept) - F.col("of_first") - F.col("of_second")).alias("gain"))
-
-    often = (F.col("key") >= 0) & (F.col("n") >= PAIR_SHARE * total)
-    table = gains(pairs.filter(often)).orderBy("key").toArrow()
-    unseen = float(np.log10(ADDED / whole))
-    sent = context.broadcast(Frequent(known, base, backoffs, table["key"].to_numpy(), table["gain"].to_numpy(), unseen))
-
-    rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), text.alias("text"))
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("learned"),
+                       F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _score(sent.value)(batches)
-
-    parts = work.save(rows.mapInArrow(
-        run, f"id {kind}, row long, n_tokens long, n_known long, base double, model double, wanted array<long>"))
-    more = rare_base - unseen
-    values = rare.select(F.col("word").alias("key"), F.lit(1).alias("seen"), more.alias("more"), (more + F.col("backoff")).alias("gain")).unionByName(
-        gains(pairs.filter(~often)).select("key", F.lit(0).alias("seen"), F.lit(0.0).alias("more"), "gain"))
-    found = (parts.select("row", F.explode("wanted").alias("key")).join(values, "key")
-             .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("seen", "more", "gain"))))
-    ends = 0 if texts else 1  # without training not even the end is known
-    seen, more, gain = (F.coalesce(c, F.lit(0)) for c in ("seen", "more", "gain"))
-    return parts.join(found, "row", "left").select(
-        F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + seen - ends).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"), (F.col("model") + gain).alias("score"))
+    blocks = work.save(rows.mapInArrow(_read_blocks, f"block long, ids array<{kind}>, sizes array<long>, learned array<boolean>, "
+                                                     "n_words long, n_learned long, words binary, times binary, tokens binary"))
+    tokens = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
+    size = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in ((tokens, "all"), (F.col("n_learned"), "learned")))).first()
+    total, parts = size["learned"], size["all"] // PART + 1
+
+    words = work.save(blocks.select("block", "n_words", "words", "times").mapInArrow(
+        _ask_words(parts), "part long, block long, n long, words binary, times binary").groupBy("part").applyInArrow(
+        _count_words(parts), "block long, part long, numbers binary, counts binary, n long, distinct long"))
+    distinct = words.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    answers = words.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "numbers", "counts"))).alias("answers"))
+    known = blocks.select("block", "ids", "sizes", "learned", "tokens").join(answers, "block")
+
+    pairs = work.save(known.drop("ids").mapInArrow(
+        _ask_pairs(total, parts), "part long, block long, n long, first binary, second binary, follows binary, times binary")
+        .groupBy("part").applyInArrow(_count_pairs, "block long, part long, n long, counts binary, figures binary, often array<long>"))
+    often = pairs.agg(*(F.sum(F.col("often")[r]) for r in range(DISCOUNTED + 2))).first()
+    factors = discounts({r: n or 0 for r, n in enumerate(often)})
+    found = pairs.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "counts", "figures"))).alias("pairs"))
+    return known.drop("learned").join(found, "block").mapInArrow(
+        _score(total, distinct, parts, factors),
+        f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_column)
