@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import row_slices, text_bytes, word_hashes
+from tessera.llm.words import SLICE, row_slices, text_bytes, word_hashes
 
 PASSAGE = 64  # words
 _CLASSES = 129  # each ASCII byte, and all others
@@ -25,7 +25,7 @@ def encode_passages(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     there are any. A text without words has one passage of white space.
     """
     raw, ends = text_bytes(texts)
-    for lo, hi in row_slices(ends, 1 << 21):
+    for lo, hi in row_slices(ends, SLICE):
         piece, at = raw[ends[lo]:ends[hi]], ends[lo:hi + 1] - ends[lo]
         words, word_at = word_hashes(piece, at)
         counts = np.diff(word_at)

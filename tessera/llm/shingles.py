@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tessera.llm.words import mix, row_slices, text_bytes, word_hashes
+from tessera.llm.words import SLICE, mix, row_slices, text_bytes, word_hashes
 
 BINS = 128  # of a sketch, a power of two
 BANDS = 32
@@ -26,7 +26,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     words, or a null, has none.
     """
     raw, ends = text_bytes(texts)
-    for lo, hi in row_slices(ends, 1 << 22):
+    for lo, hi in row_slices(ends, SLICE):
         words, at = word_hashes(raw[ends[lo]:ends[hi]], ends[lo:hi + 1] - ends[lo])
         n = max(0, len(words) - width + 1)
         rolled = np.zeros(n, np.uint64)

@@ -16,7 +16,7 @@ import pyarrow as pa
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Bytes hashed at a time; working memory is about 40 times as much.
-SLICE = 1 << 21
+SLICE = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
